@@ -36,6 +36,11 @@ def duck(sql: str, base: str) -> pd.DataFrame:
         path = os.path.join(base, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for line in sql.splitlines():
+        if line.startswith("-- view: "):
+            view = line.split(":", 1)[1].strip()
+            body = "\n".join(x for x in reference_sql(view).splitlines() if not x.startswith("-- view: "))
+            con.execute(f"CREATE VIEW {view} AS {body}")
     return con.execute(sql).df()
 
 
