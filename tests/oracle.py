@@ -6,8 +6,6 @@ from __future__ import annotations
 import math
 import os
 from datetime import timedelta
-from importlib import resources
-
 import duckdb
 import pandas as pd
 
@@ -25,10 +23,6 @@ def sf_dir(sf: str) -> str:
     return os.path.join(data_root(), sf)
 
 
-def reference_sql(name: str) -> str:
-    return resources.files("tabstudy.sql").joinpath(f"{name}.sql").read_text()
-
-
 def duck(sql: str, base: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
@@ -36,11 +30,6 @@ def duck(sql: str, base: str) -> pd.DataFrame:
         path = os.path.join(base, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    for line in sql.splitlines():
-        if line.startswith("-- view: "):
-            view = line.split(":", 1)[1].strip()
-            body = "\n".join(x for x in reference_sql(view).splitlines() if not x.startswith("-- view: "))
-            con.execute(f"CREATE VIEW {view} AS {body}")
     return con.execute(sql).df()
 
 
