@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tabstudy.functions.ordering import positions
 from tabstudy.operators.metrics import _auc_from_counts
-from tabstudy.plans.ingest import SCORE_COLUMNS, _fs, append_batches
+from tabstudy.plans.ingest import SCORE_COLUMNS, filesystem, append_batches
 from tabstudy.sources.schemas import FOLD_SCORES
 
 FEATURES = "features"
@@ -120,7 +120,7 @@ def cell_scores(data: DataFrame, folds: DataFrame, target: str, config: dict, id
 
 def finished_cells(path: str, spark: SparkSession, run_id: int, experiment: str, k: int = 4) -> set[tuple]:
     """(set_index, target, half, budget) cells of a run with all folds stored."""
-    fs, jpath, _ = _fs(spark, path)
+    fs, jpath, _ = filesystem(spark, path)
     if not fs.exists(jpath):
         return set()
     stored = spark.read.parquet(path).where((F.col("run_id") == run_id) & (F.col("experiment") == experiment))
@@ -253,5 +253,5 @@ def budget_tables(features: DataFrame, halves: DataFrame, selection: DataFrame,
 
 def write_budget_tables(tables: DataFrame, path: str) -> None:
     """One folder per budget, target and half; written once."""
-    (tables.repartition("budget", "target", "half").write.mode("errorifexists")
+    (tables.hint("rebalance", "budget", "target", "half").write.mode("errorifexists")
      .partitionBy("budget", "target", "half").parquet(path))

@@ -105,7 +105,7 @@ def score_merge(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFra
 _POINTER = "_CURRENT"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
@@ -121,7 +121,7 @@ def publish(spark: SparkSession, df: DataFrame, root: str, partition_by: Sequenc
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(version)
-    fs, _, jvm = _fs(spark, root)
+    fs, _, jvm = filesystem(spark, root)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_pointer-{uuid.uuid4().hex}")
     out = fs.create(tmp, False)
     out.write(bytearray(version.encode("utf-8")))
@@ -134,7 +134,7 @@ def publish(spark: SparkSession, df: DataFrame, root: str, partition_by: Sequenc
 
 
 def current_version(spark: SparkSession, root: str) -> str:
-    fs, _, jvm = _fs(spark, root)
+    fs, _, jvm = filesystem(spark, root)
     stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{_POINTER}"))
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     try:
@@ -150,20 +150,20 @@ def read_current(spark: SparkSession, root: str, schema=None, fmt: str = "parque
     return reader.load(current_version(spark, root))
 
 
-def store_events(spark: SparkSession, clean: DataFrame, quarantine: DataFrame, root: str, spread: int = 8) -> str:
-    """Store events partitioned by source and item. Rows of one item are
-    spread over ``spread`` writers by a hash of the admission, so the hot item
-    is not written by a single task."""
-    salted = clean.repartition(
-        "source", "itemid", F.pmod(F.xxhash64("subject_id", "hadm_id"), F.lit(spread)))
-    version = publish(spark, salted, f"{root.rstrip('/')}/events", ("source", "itemid"))
+def store_events(spark: SparkSession, clean: DataFrame, quarantine: DataFrame, root: str) -> str:
+    """Store events partitioned by source and item. The REBALANCE hint lets
+    adaptive execution split a hot item over several writers and merge small
+    items, so no single task writes a large item alone and small items do not
+    end up as many tiny files."""
+    balanced = clean.hint("rebalance", "source", "itemid")
+    version = publish(spark, balanced, f"{root.rstrip('/')}/events", ("source", "itemid"))
     quarantine.write.mode("errorifexists").parquet(f"{version}-quarantine")
     return version
 
 
 def store_scores(spark: SparkSession, clean: DataFrame, quarantine: DataFrame, root: str) -> str:
     """Store cleaned scores partitioned by experiment, target and half."""
-    version = publish(spark, clean.repartition("experiment", "target", "half"), f"{root.rstrip('/')}/scores",
+    version = publish(spark, clean.hint("rebalance", "experiment", "target", "half"), f"{root.rstrip('/')}/scores",
                       ("experiment", "target", "half"))
     quarantine.write.mode("errorifexists").parquet(f"{version}-quarantine")
     return version

@@ -32,7 +32,7 @@ def subject_bucket(n_buckets: int) -> F.Column:
 
 def write_staging(staged: DataFrame, path: str, n_buckets: int = 64) -> None:
     """Store a staging table partitioned by subject bucket."""
-    (staged.withColumn(BUCKET, subject_bucket(n_buckets)).repartition(BUCKET)
+    (staged.withColumn(BUCKET, subject_bucket(n_buckets)).hint("rebalance", BUCKET)
      .write.mode("errorifexists").partitionBy(BUCKET).parquet(path))
 
 
@@ -75,11 +75,11 @@ def staging_merge(spark: SparkSession, staging_path: str, old: Tables, new_rows:
     )
     content = untouched_in_buckets.unionByName(fresh.select(*STAGING_COLUMNS)).withColumn(BUCKET, subject_bucket(n_buckets))
     staged_copy = f"{checkpoint_dir(spark).rstrip('/')}/staging-merge-{uuid.uuid4().hex}"
-    content.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(staged_copy)
+    content.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(staged_copy)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (spark.read.parquet(staged_copy).repartition(BUCKET).write.mode("overwrite")
+        (spark.read.parquet(staged_copy).hint("rebalance", BUCKET).write.mode("overwrite")
          .partitionBy(BUCKET).parquet(staging_path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

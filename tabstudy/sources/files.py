@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabstudy.plans.ingest import _fs
+from tabstudy.plans.ingest import filesystem
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -23,7 +23,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def ensure_absent(spark: SparkSession, path: str) -> None:
     """Stop before any work when the output already exists."""
-    fs, jpath, _ = _fs(spark, path)
+    fs, jpath, _ = filesystem(spark, path)
     if fs.exists(jpath):
         raise FileExistsError(f"output already exists: {path}")
 
