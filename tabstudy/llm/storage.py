@@ -1,0 +1,19 @@
+"""Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tabstudy.session import scratch_path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared folder and read it back.
+
+    The result no longer depends on the plan behind ``df``, so a lost executor
+    costs a read of the files instead of a recomputation.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
