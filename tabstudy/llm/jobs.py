@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabstudy.llm.decontamination import find_contamination
+from tabstudy.llm.mixing import mix
 from tabstudy.llm.sharding import assign_shards
 from tabstudy.llm.simhash import simhash_groups
 from tabstudy.llm.toxicity import score_documents, train_on
@@ -25,6 +27,16 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the documents that hold a benchmark item, exact or edited."""
+    return find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Decide for every document whether a mix of flatter source and language shares samples it."""
+    return mix(_table(spark, folder, "documents"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every crawled page by the longest URL rule that fits it."""
     return judge_urls(_table(spark, folder, "pages"), URL_RULES)
