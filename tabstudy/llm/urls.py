@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 #: Largest rule list, in bytes of text, that is copied to the executors.
 MOST_BYTES = 1 << 30
+PARTS = ("keys", "ends", "texts", "blocked", "path_lengths")
 ASCII_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
@@ -40,8 +41,8 @@ def split_url(url: str | None) -> tuple[str, str]:
     return host.translate(ASCII_LOWER), slash + path
 
 
-def write_index(rules: Iterable[tuple[str, str]], folder: str) -> None:
-    """Write (verdict, rule) pairs as a sorted digest array.
+def write_index(rules: Iterable[tuple[str, str]], stem: str) -> None:
+    """Write (verdict, rule) pairs as a sorted digest array, in files that begin with ``stem``.
 
     Equal rules are merged; one rule with both verdicts is an error.
     """
@@ -54,22 +55,20 @@ def write_index(rules: Iterable[tuple[str, str]], folder: str) -> None:
         raise ValueError(f"the rules have more than {MOST_BYTES} bytes")
     keys = np.array([xxhash.xxh64_intdigest(t) for t in texts], dtype=np.uint64)
     order = np.argsort(keys, kind="stable")
-    np.save(os.path.join(folder, "keys.npy"), keys[order])
-    np.save(os.path.join(folder, "ends.npy"), np.cumsum([0, *(len(texts[i]) for i in order)]))
-    np.save(os.path.join(folder, "texts.npy"), np.frombuffer(b"".join(texts[i] for i in order), dtype=np.uint8))
-    np.save(os.path.join(folder, "blocked.npy"), np.array([v == "block" for v in verdicts.values()], dtype=bool)[order])
+    np.save(f"{stem}.keys.npy", keys[order])
+    np.save(f"{stem}.ends.npy", np.cumsum([0, *(len(texts[i]) for i in order)]))
+    np.save(f"{stem}.texts.npy", np.frombuffer(b"".join(texts[i] for i in order), dtype=np.uint8))
+    np.save(f"{stem}.blocked.npy", np.array([v == "block" for v in verdicts.values()], dtype=bool)[order])
     lengths = {len(rule) - len(rule.partition("/")[0]) for rule in verdicts}
-    np.save(os.path.join(folder, "path_lengths.npy"), np.array(sorted(lengths, reverse=True), dtype=np.int64))
+    np.save(f"{stem}.path_lengths.npy", np.array(sorted(lengths, reverse=True), dtype=np.int64))
 
 
 class Index:
     """Memory-mapped rules."""
 
-    def __init__(self, folder: str) -> None:
+    def __init__(self, stem: str) -> None:
         self.keys, self.ends, self.texts, self.blocked, self.path_lengths = (
-            np.load(os.path.join(folder, f"{name}.npy"), mmap_mode="r" if os.path.getsize(
-                os.path.join(folder, f"{name}.npy")) > 128 else None)
-            for name in ("keys", "ends", "texts", "blocked", "path_lengths"))
+            np.load(f"{stem}.{part}.npy", mmap_mode="r") for part in PARTS)
 
     def judge(self, places: list[tuple[str, str]]) -> list[tuple[str | None, str]]:
         """(rule, verdict) of each (host, path); without a rule (None, 'allow').
@@ -101,14 +100,14 @@ class Index:
 def share_index(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> str:
     """Index the rules and let Spark copy the files to every executor.
 
-    Returns the name under which tasks find the folder. The local folder only
-    hands the files to Spark.
+    Returns the name with which the files begin in the tasks. The local folder
+    only hands them to Spark.
     """
     name = f"url-rules-{uuid.uuid4().hex}"
-    folder = os.path.join(tempfile.mkdtemp(), name)
-    os.mkdir(folder)
-    write_index(rules, folder)
-    spark.sparkContext.addFile(folder, recursive=True)
+    stem = os.path.join(tempfile.mkdtemp(), name)
+    write_index(rules, stem)
+    for part in PARTS:
+        spark.sparkContext.addFile(f"{stem}.{part}.npy")
     return name
 
 
