@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstudy.llm.decontamination import find_contamination
+from tabstudy.llm.embeddings import link_vectors
 from tabstudy.llm.mixing import mix
 from tabstudy.llm.sharding import assign_shards
 from tabstudy.llm.simhash import simhash_groups
@@ -61,3 +62,8 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     return assign_shards(_table(spark, folder, "documents"), SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Group embeddings with a cosine of at least 0.95."""
+    return link_vectors(_table(spark, folder, "embeddings"), 0.95)
