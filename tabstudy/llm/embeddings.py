@@ -21,7 +21,7 @@ from tabstudy.llm.components import connected_components
 from tabstudy.llm.storage import stored
 
 #: Most vectors that codebooks and depth are fitted on; wanted vectors per cell; most codes per half.
-SAMPLE, PER_CELL, MOST_CODES = 20_000, 50, 1024
+SAMPLE, PER_CELL, MOST_CODES = 20_000, 1000, 1024
 RECALL = 0.9995
 #: Most stored vectors and most queries of a cell that one task compares at once.
 BLOCK = 2048

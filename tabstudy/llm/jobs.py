@@ -10,6 +10,7 @@ from tabstudy.llm.embeddings import link_vectors
 from tabstudy.llm.mixing import mix
 from tabstudy.llm.sharding import assign_shards
 from tabstudy.llm.simhash import simhash_groups
+from tabstudy.llm.substrings import drop_repeated_windows
 from tabstudy.llm.toxicity import score_documents, train_on
 from tabstudy.llm.urls import judge_urls
 
@@ -67,3 +68,9 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Group embeddings with a cosine of at least 0.95."""
     return link_vectors(_table(spark, folder, "embeddings"), 0.95)
+
+
+def repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove 13-word windows that an earlier document holds, and digest what is left."""
+    return drop_repeated_windows(_table(spark, folder, "documents"), 13).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("text"), 256).alias("kept_sha256"))
