@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text bytes of a chunk, and of the text whose hashes one range compares.
-CHUNK_BYTES, RANGE_BYTES = 8 << 20, 24 << 20
+CHUNK_BYTES, RANGE_BYTES = 6 << 20, 16 << 20
 QUESTION = "range int, chunk int, hashes binary, values binary"
 ANSWER = "chunk int, range int, step int, bits binary"
 

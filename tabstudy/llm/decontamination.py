@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabstudy.llm.storage import stored
 from tabstudy.llm.text import LOWER, slabs, span_hashes, window_hashes, words
 
 #: Words per seed; of so many seeds in a row the rarest are used.
@@ -200,3 +201,9 @@ def _scan(rows: DataFrame, items: Items, least: float, schema: str) -> DataFrame
                     names=["doc_id", "item_id", "score", "first_word", "end_word"])
 
     return rows.mapInArrow(each, schema)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> DataFrame:
+    """The documents that hold no benchmark item, all columns kept; rows with a null id stay."""
+    found = stored(find_contamination(docs, benchmark, least).select("doc_id").distinct(), "contaminated-ids")
+    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabstudy.llm.decontamination import find_contamination
 from tabstudy.llm.embeddings import link_vectors
+from tabstudy.llm.licenses import scan_licences, train_scanner
 from tabstudy.llm.mixing import mix
 from tabstudy.llm.sharding import assign_shards
 from tabstudy.llm.simhash import simhash_groups
@@ -74,3 +75,9 @@ def repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Remove 13-word windows that an earlier document holds, and digest what is left."""
     return drop_repeated_windows(_table(spark, folder, "documents"), 13).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("text"), 256).alias("kept_sha256"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Find every paragraph that holds a licence notice, and its licence family."""
+    docs = _table(spark, folder, "documents")
+    return scan_licences(docs, train_scanner(spark, docs))

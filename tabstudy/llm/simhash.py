@@ -218,6 +218,6 @@ def drop_near_copies(docs: DataFrame, words: int = 3, distance: int = 2) -> Data
     Rows with a null id stay, as nothing tells them apart.
     """
     groups = simhash_groups(docs, words, distance)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    named = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
+    kept = stored(groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct(), "kept-ids")
+    named = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id", "text"])
     return named.unionByName(docs.where("doc_id IS NULL"))

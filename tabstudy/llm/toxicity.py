@@ -178,3 +178,15 @@ def score_documents(docs: DataFrame, model: Model, id_column: str = "doc_id", te
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     return rows.mapInArrow(each, "doc_id long, score double")
+
+
+def drop_toxic(docs: DataFrame, model: Model, limit: float = 0.5, text_column: str = "text") -> DataFrame:
+    """The documents with a score below ``limit``, all columns kept."""
+    place = docs.columns.index(text_column)
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [score(model, data, offsets) for _, data, offsets in slabs(batch.column(place))]
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0), *found]) < limit))
+
+    return docs.mapInArrow(each, docs.schema)
