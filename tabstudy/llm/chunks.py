@@ -41,7 +41,7 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T.copy().view(np.uint64)[:, 0]
 
 
-def _bounds(hashes: np.ndarray, ranges: int) -> np.ndarray:
+def range_bounds(hashes: np.ndarray, ranges: int) -> np.ndarray:
     """Where each range begins in the sorted hashes, and the end."""
     starts = np.array([(k << 64) // ranges for k in range(ranges)], dtype=np.uint64)
     return np.concatenate([np.searchsorted(hashes, starts), [len(hashes)]])
@@ -52,7 +52,7 @@ def questions(chunk: int, hashes: np.ndarray, values: np.ndarray, ranges: int, d
 
     ``values`` go along; the lowest ``dropped`` bits of the hashes do not.
     """
-    bounds, rows = _bounds(hashes, ranges), []
+    bounds, rows = range_bounds(hashes, ranges), []
     short = hashes >> np.uint64(dropped)
     for k in np.flatnonzero(np.diff(bounds)).tolist():
         own = short[bounds[k]:bounds[k + 1]]
@@ -78,7 +78,7 @@ def answers(asked: pa.Table, step: int, judge: Callable[[np.ndarray, np.ndarray,
 
 def answered(replies: pa.Table, step: int, hashes: np.ndarray, ranges: int) -> np.ndarray:
     """The answers to a chunk's questions, one boolean per sorted distinct hash."""
-    found, bounds = np.zeros(len(hashes), dtype=bool), _bounds(hashes, ranges)
+    found, bounds = np.zeros(len(hashes), dtype=bool), range_bounds(hashes, ranges)
     for key, own, bits in zip(*(replies[c].to_pylist() for c in ("range", "step", "bits"))):
         if own == step:
             low, high = bounds[key], bounds[key + 1]

@@ -12,6 +12,7 @@ from tabstudy.llm.mixing import mix
 from tabstudy.llm.sharding import assign_shards
 from tabstudy.llm.simhash import simhash_groups
 from tabstudy.llm.substrings import drop_repeated_windows
+from tabstudy.llm.suffixes import drop_repeated_strings
 from tabstudy.llm.toxicity import score_documents, train_on
 from tabstudy.llm.urls import judge_urls
 
@@ -81,3 +82,9 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Find every paragraph that holds a licence notice, and its licence family."""
     docs = _table(spark, folder, "documents")
     return scan_licences(docs, train_scanner(spark, docs))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every 200-byte string that occurs twice anywhere, and digest what is left."""
+    return drop_repeated_strings(_table(spark, folder, "documents"), 200).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2(F.col("kept"), 256).alias("kept_sha256"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tabstudy.llm.text import LOWER, slabs, span_hashes, words
 
 #: Labelled documents of each class that training reads, and the longest of them in bytes.
-SAMPLE, LONGEST = 1500, 50_000
+SAMPLE, LONGEST = 1000, 50_000
 GRAMS = (3, 4, 5)
 BUCKET_BITS = 18
 SHARPEST = 8.0
