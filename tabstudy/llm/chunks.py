@@ -5,6 +5,10 @@ of a row for each piece, every chunk of documents sends one packed, sorted list
 of distinct hashes to each hash range. The range compares the lists of all
 chunks and answers with one bit per hash, in the order in which it was asked.
 A piece that occurs in very many documents is therefore one entry per chunk.
+
+Chunks and ranges are sized for executors with little memory. A list gets shorter
+as the corpus grows, so for corpora of many terabytes both sizes should grow with
+the executors, to some hundred megabytes.
 """
 
 from __future__ import annotations
@@ -22,14 +26,15 @@ QUESTION = "range int, chunk int, hashes binary, values binary"
 ANSWER = "chunk int, range int, step int, bits binary"
 
 
-def in_chunks(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, int]:
+def in_chunks(docs: DataFrame, id_column: str, text_column: str, chunk_bytes: int = CHUNK_BYTES,
+              range_bytes: int = RANGE_BYTES) -> tuple[DataFrame, int]:
     """(doc_id, text, chunk) of all documents, and the number of hash ranges for their size."""
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = max(least, size // CHUNK_BYTES)
+    chunks = max(least, size // chunk_bytes)
     return (rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(chunks)).cast("int")),
-            max(least, size // RANGE_BYTES))
+            max(least, size // range_bytes))
 
 
 def packed(values: np.ndarray) -> bytes:

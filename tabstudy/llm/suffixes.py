@@ -24,7 +24,8 @@ from tabstudy.llm.chunks import (
 from tabstudy.llm.text import slabs, span_hashes
 
 TEXTS = "range int, chunk int, leaders binary, windows binary, body binary"
-SHARDS = 4
+#: Shards that meet in one merge, and text bytes of a chunk and of the text behind one hash range.
+SHARDS, CHUNK_BYTES = 4, 2 << 20
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc, empty: int) -> np.ndarray:
@@ -170,7 +171,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200, id_column: str = "
     empty. Repeated rows remove each other's text. An empty table gives an empty
     result; other columns are ignored.
     """
-    chunked, ranges = in_chunks(docs, id_column, text_column)
+    chunked, ranges = in_chunks(docs, id_column, text_column, CHUNK_BYTES, CHUNK_BYTES)
 
     def lead(table: pa.Table) -> pa.Table:
         return questions(table["chunk"][0].as_py(), *Chunk(table, length).known(), ranges)
