@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from tabstudy.llm.chunks import (
     ANSWER, QUESTION, answered, answers, in_chunks, packed, questions, range_bounds, texts_of, unpacked)
-from tabstudy.llm.text import slabs, span_hashes
+from tabstudy.llm.text import mixed, slabs, span_hashes
 
 TEXTS = "range int, chunk int, leaders binary, windows binary, body binary"
 #: Shards that meet in one merge, and text bytes of a chunk and of the text behind one hash range.
@@ -64,7 +64,8 @@ class Chunk:
         reach = self.length - self.length // 2
         around = np.concatenate([np.zeros(reach, np.uint64), self.leaders, np.zeros(reach, np.uint64)])
         highest = _sliding(around, reach + 1, np.maximum, 0)
-        distinct, count = np.unique(self.grams[self.grams == highest[:len(self.grams)]], return_counts=True)
+        found = mixed(self.grams[self.grams == highest[:len(self.grams)]])  # smallest hashes would crowd the first range
+        distinct, count = np.unique(found, return_counts=True)
         return distinct, count > 1
 
     def runs(self, replies: pa.Table, ranges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,7 +75,7 @@ class Chunk:
         if not len(shared):
             return np.zeros(0, np.int64), np.zeros(0, np.int64), shared
         starts = np.flatnonzero(np.diff(self.leaders, prepend=~self.leaders[:1]))
-        number, leader = np.diff(np.append(starts, len(self.leaders))), self.leaders[starts]
+        number, leader = np.diff(np.append(starts, len(self.leaders))), mixed(self.leaders[starts])
         kept = shared[np.minimum(np.searchsorted(shared, leader), len(shared) - 1)] == leader
         order = np.flatnonzero(kept)[np.argsort(leader[kept], kind="stable")]
         return starts[order], number[order], leader[order]
