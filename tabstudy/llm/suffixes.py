@@ -7,10 +7,9 @@ repeat. For all others, every chunk of documents sends the text around them.
 
 Where these texts meet they form shards. Each shard is transformed on its own, and
 the transforms are merged by iterative interleave refinement: a pass moves every
-suffix to the place that its preceding symbol gives it, so after k passes the
-shards are interleaved by k symbols. Blocks that are still together after
-``length`` passes have a common prefix of that length: they are the repeated
-intervals. The suffixes of all shards together are never sorted.
+suffix to the place that its preceding symbols give it, so every pass interleaves
+the shards by some symbols more. Blocks that are still together after ``length``
+symbols have a common prefix of that length: they are the repeated intervals. The suffixes of all shards together are never sorted.
 """
 
 from __future__ import annotations
@@ -25,7 +24,9 @@ from tabstudy.llm.text import mixed, slabs, span_hashes
 
 TEXTS = "range int, chunk int, leaders binary, windows binary, body binary"
 #: Shards that meet in one merge, and text bytes of a chunk and of the text behind one hash range.
-SHARDS, CHUNK_BYTES = 4, 2 << 20
+SHARDS, CHUNK_BYTES = 2, 2 << 20
+#: A pass may take several symbols at once, as long as no more than this many combinations occur.
+SYMBOL_BITS, MOST_STEPS, MOST_SYMBOLS = 9, 5, 1 << 16
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc, empty: int) -> np.ndarray:
@@ -86,11 +87,12 @@ def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
-def transform(text: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def transform(text: np.ndarray, sizes: np.ndarray, length: int, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Burrows-Wheeler transform of several strings, each closed by the symbol 0 and read in a circle.
 
-    Returns the preceding symbols in the order of the rotations, and where each
-    rotation starts. Rotations that agree on ``length`` symbols may stand in any order.
+    Returns the ``step`` preceding symbols, packed, in the order of the rotations,
+    and where each rotation starts. Rotations that agree on ``length`` symbols may
+    stand in any order.
     """
     base, size = np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(sizes, sizes)
     place = np.arange(len(text)) - base
@@ -100,28 +102,34 @@ def transform(text: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndar
         _, rank = np.unique(rank * (later.max() + 1) + later, return_inverse=True)
         known *= 2
     order = np.argsort(rank, kind="stable")
-    return text[base + (place - 1) % size][order], order
-
-
-def merge(transforms: list[np.ndarray], length: int) -> list[np.ndarray]:
-    """Interleave transforms; number of the block of equal ``length`` symbols for each rotation of each shard."""
-    symbols = np.concatenate(transforms)
-    source = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
-    block, blocks = np.zeros(len(symbols), dtype=np.int64), 1
-    own = np.arange(len(symbols))
-    for _ in range(length):
+    before = np.zeros(len(text), dtype=np.int64)
+    for k in range(step, 0, -1):
+        before = before << SYMBOL_BITS | text[base + (place - k) % size]
+    return before[order], order
+
+
+def merge(transforms: list[np.ndarray], passes: int) -> list[np.ndarray]:
+    """Interleave transforms; number of the block of equal symbols for each rotation of each shard."""
+    distinct, symbols = np.unique(np.concatenate(transforms), return_inverse=True)
+    symbols = symbols.astype(np.uint16 if len(distinct) <= MOST_SYMBOLS else np.int64)  # short integers sort fastest
+    ends = np.cumsum([0, *map(len, transforms)])
+    source = np.repeat(np.arange(len(transforms), dtype=np.uint8), np.diff(ends))
+    block, blocks = np.zeros(len(symbols), dtype=np.int32), 1
+    own, fresh = np.arange(len(symbols), dtype=np.int32), np.zeros(len(symbols), dtype=bool)
+    for _ in range(passes):
         before = symbols[own]
         order = np.argsort(before, kind="stable")
         source, before, block = source[order], before[order], block[order]
-        block = np.cumsum((np.diff(before, prepend=before[:1]) != 0) | (np.diff(block, prepend=block[:1]) != 0))
-        own = np.empty_like(order)
-        own[np.argsort(source, kind="stable")] = np.arange(len(source))  # a shard's rotations keep their order
+        fresh[1:] = (before[1:] != before[:-1]) | (block[1:] != block[:-1])
+        block = np.cumsum(fresh, dtype=np.int32)
+        for shard, (low, high) in enumerate(zip(ends, ends[1:])):
+            own[source == shard] = np.arange(low, high, dtype=np.int32)  # a shard's rotations keep their order
         if block[-1] + 1 == blocks:
             break
         blocks = int(block[-1]) + 1
     found = np.empty_like(block)
     found[own] = block
-    return np.split(found, np.cumsum([len(t) for t in transforms])[:-1])
+    return np.split(found, ends[1:-1])
 
 
 def repeated_strings(body: np.ndarray, windows: np.ndarray, leaders: np.ndarray, length: int) -> np.ndarray:
@@ -139,16 +147,19 @@ def repeated_strings(body: np.ndarray, windows: np.ndarray, leaders: np.ndarray,
     offsets = np.cumsum(windows[first]) - windows[first]
     repeated = np.ones(windows[first].sum(), dtype=bool)
     if len(open_ones):
-        shards, blocks, where = np.array_split(open_ones, min(SHARDS, len(open_ones))), [], []
+        shards = np.array_split(open_ones, min(SHARDS, len(open_ones)))
+        closed = []
         for shard in shards:
             own = sizes[first[shard]]
-            closed = np.zeros(own.sum() + len(own), dtype=np.uint16)
-            closed[_spread(np.cumsum(own + 1) - own - 1, own)] = body[_spread(starts[first[shard]], own)] + np.uint16(1)
-            symbols, order = transform(closed, own + 1, length)
-            blocks.append(symbols)
-            where.append(order)
+            text = np.zeros(own.sum() + len(own), dtype=np.uint16)
+            text[_spread(np.cumsum(own + 1) - own - 1, own)] = body[_spread(starts[first[shard]], own)] + np.uint16(1)
+            closed.append((text, own + 1))
+        for step in (s for s in range(MOST_STEPS, 0, -1) if length % s == 0):  # the widest step with few symbols
+            blocks, where = zip(*(transform(text, own, length, step) for text, own in closed))
+            if len(np.unique(np.concatenate(blocks))) <= MOST_SYMBOLS:
+                break
         numbers, targets, weights = [], [], []
-        for shard, block, order in zip(shards, merge(blocks, length), where):
+        for shard, block, order in zip(shards, merge(blocks, length // step), where):
             own = sizes[first[shard]] + 1
             at = np.empty_like(block)
             at[order] = block
