@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from tabstudy.llm.chunks import (
     ANSWER, QUESTION, answered, answers, in_chunks, packed, questions, range_bounds, texts_of, unpacked)
-from tabstudy.llm.text import mixed, slabs, span_hashes
+from tabstudy.llm.text import mixed, rolling_hashes, slabs, span_hashes
 
 TEXTS = "range int, chunk int, leaders binary, windows binary, body binary"
 #: Shards that meet in one merge, and text bytes of a chunk and of the text behind one hash range.
@@ -50,12 +50,7 @@ class Chunk:
         self.data = np.concatenate([np.zeros(0, np.uint8), *(p[0] for p in parts)])
         self.ends = np.concatenate([[0], *(p[1] for p in parts)]).cumsum().astype(np.int64)
         self.length, part = length, length // 2
-        grams = [np.zeros(0, np.uint64)]
-        for s in range(0, max(0, len(self.data) - part + 1), 1 << 20):
-            piece = self.data[s:s + (1 << 20) + part - 1]
-            at = np.arange(len(piece) - part + 1)
-            grams.append(span_hashes(piece, at, at + part))
-        self.grams = np.maximum(np.concatenate(grams), np.uint64(1))
+        self.grams = np.maximum(rolling_hashes(self.data, part), np.uint64(1))
         self.leaders = _sliding(self.grams, length - part + 1, np.minimum, (1 << 64) - 1)
         document = np.repeat(np.arange(len(self.ends) - 1), np.diff(self.ends))
         self.leaders[document[:len(self.leaders)] != document[length - 1:]] = 0  # crosses a border
@@ -96,7 +91,10 @@ def transform(text: np.ndarray, sizes: np.ndarray, length: int, step: int = 1) -
     """
     base, size = np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(sizes, sizes)
     place = np.arange(len(text)) - base
-    rank, known = text.astype(np.int64), 1
+    rank, known = np.zeros(len(text), dtype=np.int64), 63 // SYMBOL_BITS
+    for k in range(known):
+        rank = rank << SYMBOL_BITS | text[base + (place + k) % size]
+    _, rank = np.unique(rank, return_inverse=True)
     while known < length:
         later = rank[base + (place + known) % size]
         _, rank = np.unique(rank * (later.max() + 1) + later, return_inverse=True)

@@ -75,6 +75,20 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: in
     return mixed((sums[ends] - sums[starts]) * _powers(INVERSE, len(data) + 1)[starts])
 
 
+def rolling_hashes(data: np.ndarray, width: int, piece: int = 1 << 18) -> np.ndarray:
+    """Hash of every ``width`` consecutive bytes."""
+    found = np.zeros(max(0, len(data) - width + 1), dtype=np.uint64)
+    codes, powers, inverse = byte_codes(1), _powers(BASE, piece + width - 1), _powers(INVERSE, piece)
+    sums = np.zeros(piece + width, dtype=np.uint64)
+    for s in range(0, len(found), piece):
+        own = codes[data[s:s + piece + width - 1]]
+        own *= powers[:len(own)]
+        np.cumsum(own, out=sums[1:len(own) + 1])
+        count = len(own) - width + 1
+        found[s:s + count] = mixed((sums[width:width + count] - sums[:count]) * inverse[:count])
+    return found
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """Hash of every ``width`` consecutive word hashes, across row borders too."""
     count = max(0, len(hashes) - width + 1)
