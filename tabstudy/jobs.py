@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabstudy.operators import association, cohort, features, grid, metrics, portfolio, scores, splits
 from tabstudy.plans import ingest
-from tabstudy.session import scratch_path
+from tabstudy.session import scratch_path, stored
 from tabstudy.sources.schemas import FOLD_SCORES
 from tabstudy.sources.tables import Tables
 
@@ -73,17 +73,22 @@ def yule_q(spark: SparkSession, base: str) -> DataFrame:
     return association.yule_q(association.flag_contingency(cohort.cohort_members(_t(spark, base))))
 
 
+def _members(t: Tables) -> DataFrame:
+    """The cohort as a stored table, for jobs that read it several times."""
+    return stored(cohort.cohort_members(t), "cohort")
+
+
 def balanced_halves(spark: SparkSession, base: str) -> DataFrame:
-    return splits.balanced_halves(cohort.cohort_members(_t(spark, base)))
+    return splits.balanced_halves(_members(_t(spark, base)))
 
 
 def half_balance(spark: SparkSession, base: str) -> DataFrame:
-    members = cohort.cohort_members(_t(spark, base))
+    members = _members(_t(spark, base))
     return splits.half_balance(members, splits.balanced_halves(members))
 
 
 def stratified_folds(spark: SparkSession, base: str) -> DataFrame:
-    members = cohort.cohort_members(_t(spark, base))
+    members = _members(_t(spark, base))
     return splits.stratified_folds(members, splits.balanced_halves(members))
 
 
@@ -96,7 +101,7 @@ def feature_target_auc(spark: SparkSession, base: str) -> DataFrame:
 def feature_target_auc_folds(spark: SparkSession, base: str) -> DataFrame:
     """The same per balanced half and cross-validation fold."""
     t = _t(spark, base)
-    members = cohort.cohort_members(t)
+    members = _members(t)
     table = features.cohort_feature_table(t, members)
     folds = splits.stratified_folds(members, splits.balanced_halves(members))
     return metrics.feature_target_auc(table, features.feature_names(), folds=folds)

@@ -246,7 +246,8 @@ def rank_correlation(fold_scores: DataFrame, exclude_sets: Sequence[int] = (EXCL
     half 1 (target_a) and half 2 (target_b) of the two-half sweep.
 
     Vectors are paired on set_index, ranked on the paired sets only (ranks
-    depend on the pair), and correlated with ``corr``. A pair's rows are
+    depend on the pair), and correlated with ``corr``. Pairs that share no set
+    have n_sets 0 and a null rho. A pair's rows are
     bounded by the number of configurations."""
     means = mean_scores(fold_scores, ["experiment_1", "experiment_2"], exclude_sets).where(F.col("auc_mean").isNotNull())
     v = means.select(
@@ -261,10 +262,12 @@ def rank_correlation(fold_scores: DataFrame, exclude_sets: Sequence[int] = (EXCL
     paired = a.join(b, on=["run_id", "variant", "set_index"]).where(F.col("target_a") != F.col("target_b"))
     pair = ["run_id", "variant", "target_a", "target_b"]
     ranked = _average_rank(_average_rank(paired, pair, "va", "ra"), pair, "vb", "rb")
-    return ranked.groupBy(*pair).agg(
-        F.count(F.lit(1)).alias("n_sets"),
-        F.corr("ra", "rb").alias("rho"),
-    ).select(*pair, "n_sets", F.when(F.col("n_sets") >= 2, nan_to_null("rho")).alias("rho"))
+    found = ranked.groupBy(*pair).agg(F.count(F.lit(1)).alias("n_sets"), F.corr("ra", "rb").alias("rho"))
+    sides = a.select("run_id", "variant", "target_a").distinct().join(
+        b.select("run_id", "variant", "target_b").distinct(), on=["run_id", "variant"])
+    return sides.where(F.col("target_a") != F.col("target_b")).join(found, on=pair, how="left").select(
+        *pair, F.coalesce("n_sets", F.lit(0)).alias("n_sets"),
+        F.when(F.col("n_sets") >= 2, nan_to_null("rho")).alias("rho"))
 
 
 def rank_corr_summary(correlations: DataFrame) -> DataFrame:

@@ -152,7 +152,7 @@ def cv_sweep(spark: SparkSession, data: DataFrame, folds: DataFrame, configs: Da
             "cv", F.round("auc", 6).alias("auc"),
         ).select(*SCORE_COLUMNS)
         if out_path:
-            append_batches(rows, out_path, partition_by=("experiment",))
+            append_batches(rows, out_path)
             return None
         return rows
 

@@ -102,7 +102,7 @@ def score_merge(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFra
 
 # --- versioned storage -------------------------------------------------------
 
-_POINTER = "_CURRENT"
+_POINTER = "_CURRENT-"
 
 
 def filesystem(spark: SparkSession, path: str):
@@ -112,35 +112,37 @@ def filesystem(spark: SparkSession, path: str):
 
 
 def publish(spark: SparkSession, df: DataFrame, root: str, partition_by: Sequence[str] = (),
-            fmt: str = "parquet") -> str:
-    """Write ``df`` as a new version under ``root`` and make it current by
-    replacing the pointer file with a rename (atomic on HDFS and local file
-    systems). Returns the version folder."""
-    version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
+            fmt: str = "parquet", quarantine: DataFrame | None = None) -> str:
+    """Write ``df`` as a new version under ``root`` and then make it current.
+
+    Every version gets an empty pointer file of its own, whose name holds a
+    rising number and the version. Creating a file is atomic and nothing is
+    deleted, so readers find a complete version at any time. ``quarantine`` is
+    written beside the version before it becomes current. Returns the version
+    folder."""
+    name = f"v-{uuid.uuid4().hex}"
+    version = f"{root.rstrip('/')}/{name}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(version)
+    if quarantine is not None:
+        quarantine.write.mode("errorifexists").parquet(f"{version}-quarantine")
     fs, _, jvm = filesystem(spark, root)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_pointer-{uuid.uuid4().hex}")
-    out = fs.create(tmp, False)
-    out.write(bytearray(version.encode("utf-8")))
-    out.close()
-    target = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{_POINTER}")
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    number = int(max(_pointers(spark, root), default=f"{_POINTER}0-").split("-")[1]) + 1
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{_POINTER}{number:012d}-{name}"), False).close()
     return version
 
 
+def _pointers(spark: SparkSession, root: str) -> list[str]:
+    fs, path, _ = filesystem(spark, root)
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return [name for name in names if name.startswith(_POINTER)]
+
+
 def current_version(spark: SparkSession, root: str) -> str:
-    fs, _, jvm = filesystem(spark, root)
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{_POINTER}"))
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    try:
-        return reader.readLine()
-    finally:
-        reader.close()
+    """Folder of the version published last."""
+    return f"{root.rstrip('/')}/{max(_pointers(spark, root)).split('-', 2)[2]}"
 
 
 def read_current(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame:
@@ -156,19 +158,21 @@ def store_events(spark: SparkSession, clean: DataFrame, quarantine: DataFrame, r
     items, so no single task writes a large item alone and small items do not
     end up as many tiny files."""
     balanced = clean.hint("rebalance", "source", "itemid")
-    version = publish(spark, balanced, f"{root.rstrip('/')}/events", ("source", "itemid"))
-    quarantine.write.mode("errorifexists").parquet(f"{version}-quarantine")
+    version = publish(spark, balanced, f"{root.rstrip('/')}/events", ("source", "itemid"),
+                      quarantine=quarantine)
     return version
 
 
 def store_scores(spark: SparkSession, clean: DataFrame, quarantine: DataFrame, root: str) -> str:
     """Store cleaned scores partitioned by experiment, target and half."""
     version = publish(spark, clean.hint("rebalance", "experiment", "target", "half"), f"{root.rstrip('/')}/scores",
-                      ("experiment", "target", "half"))
-    quarantine.write.mode("errorifexists").parquet(f"{version}-quarantine")
+                      ("experiment", "target", "half"), quarantine=quarantine)
     return version
 
 
-def append_batches(finished: DataFrame, root: str, partition_by: Sequence[str] = ("experiment", "target")) -> None:
-    """Append newly finished sweep batches; earlier files are never rewritten."""
-    finished.write.mode("append").partitionBy(*partition_by).parquet(root)
+def append_batches(finished: DataFrame, root: str) -> None:
+    """Append newly finished sweep batches; earlier files are never rewritten.
+
+    Each call writes a folder of its own: parallel appends to one folder would
+    delete each other's temporary files."""
+    finished.write.parquet(f"{root.rstrip('/')}/batch={uuid.uuid4().hex}")
