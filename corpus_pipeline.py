@@ -13,7 +13,7 @@ from tabstudy.llm.decontamination import drop_contaminated
 from tabstudy.llm.mixing import sample_mix
 from tabstudy.llm.sharding import assign_shards
 from tabstudy.llm.simhash import drop_near_copies
-from tabstudy.llm.storage import stored
+from tabstudy.session import stored
 from tabstudy.llm.toxicity import drop_toxic, train_on
 
 

@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabstudy.llm.storage import stored
+from tabstudy.session import stored
+
 
 
 def connected_components(links: DataFrame) -> DataFrame:

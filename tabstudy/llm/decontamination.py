@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabstudy.llm.storage import stored
 from tabstudy.llm.text import LOWER, slabs, span_hashes, window_hashes, words
+from tabstudy.session import stored
 
 #: Words per seed; of so many seeds in a row the rarest are used.
 SEED_WORDS, STRETCH = 3, 3

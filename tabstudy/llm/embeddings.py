@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabstudy.llm.components import connected_components
-from tabstudy.llm.storage import stored
+from tabstudy.session import stored
 
 #: Most vectors that codebooks and depth are fitted on; wanted vectors per cell; most codes per half.
 SAMPLE, PER_CELL, MOST_CODES = 20_000, 1000, 1024

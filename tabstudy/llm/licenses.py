@@ -18,7 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstudy.llm.storage import stored
+from tabstudy.session import stored
+
 
 #: Public notices of each licence family.
 NOTICES = {

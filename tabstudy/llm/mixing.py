@@ -16,7 +16,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabstudy.llm.storage import stored
+from tabstudy.session import stored
+
 
 MARGINS = ("source", "lang", "topic")
 #: Topics by the first pattern found in a text.

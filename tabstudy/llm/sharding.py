@@ -13,7 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabstudy.llm.storage import stored
+from tabstudy.session import stored
+
 
 #: Hash cells, and so the most rows that planning brings to the Spark driver.
 CELLS = 1 << 16

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabstudy.llm.components import connected_components, labels_of
-from tabstudy.llm.storage import stored
+from tabstudy.session import stored
 
 #: Generator polynomial of the binary Golay code of length 23.
 GOLAY = 0b101011100011
