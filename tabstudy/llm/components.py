@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tabstudy.session import stored
 
 
-
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest id reachable from each linked id.
 

@@ -82,12 +82,10 @@ def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
-def transform(text: np.ndarray, sizes: np.ndarray, length: int, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """Burrows-Wheeler transform of several strings, each closed by the symbol 0 and read in a circle.
+def rotations(text: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+    """Order of all rotations of several strings, each closed by the symbol 0 and read in a circle.
 
-    Returns the ``step`` preceding symbols, packed, in the order of the rotations,
-    and where each rotation starts. Rotations that agree on ``length`` symbols may
-    stand in any order.
+    Rotations that agree on ``length`` symbols may stand in any order.
     """
     base, size = np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(sizes, sizes)
     place = np.arange(len(text)) - base
@@ -99,11 +97,17 @@ def transform(text: np.ndarray, sizes: np.ndarray, length: int, step: int = 1) -
         later = rank[base + (place + known) % size]
         _, rank = np.unique(rank * (later.max() + 1) + later, return_inverse=True)
         known *= 2
-    order = np.argsort(rank, kind="stable")
+    return np.argsort(rank, kind="stable")
+
+
+def transform(text: np.ndarray, sizes: np.ndarray, order: np.ndarray, step: int = 1) -> np.ndarray:
+    """Burrows-Wheeler transform: the ``step`` symbols before each rotation, packed, in the rotations' order."""
+    base, size = np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(sizes, sizes)
+    place = np.arange(len(text)) - base
     before = np.zeros(len(text), dtype=np.int64)
     for k in range(step, 0, -1):
         before = before << SYMBOL_BITS | text[base + (place - k) % size]
-    return before[order], order
+    return before[order]
 
 
 def merge(transforms: list[np.ndarray], passes: int) -> list[np.ndarray]:
@@ -152,8 +156,9 @@ def repeated_strings(body: np.ndarray, windows: np.ndarray, leaders: np.ndarray,
             text = np.zeros(own.sum() + len(own), dtype=np.uint16)
             text[_spread(np.cumsum(own + 1) - own - 1, own)] = body[_spread(starts[first[shard]], own)] + np.uint16(1)
             closed.append((text, own + 1))
+        where = [rotations(text, own, length) for text, own in closed]
         for step in (s for s in range(MOST_STEPS, 0, -1) if length % s == 0):  # the widest step with few symbols
-            blocks, where = zip(*(transform(text, own, length, step) for text, own in closed))
+            blocks = [transform(text, own, order, step) for (text, own), order in zip(closed, where)]
             if len(np.unique(np.concatenate(blocks))) <= MOST_SYMBOLS:
                 break
         numbers, targets, weights = [], [], []

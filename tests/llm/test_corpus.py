@@ -17,7 +17,7 @@ from tabstudy.llm.mixing import mix
 from tabstudy.llm.sharding import assign_shards, minimax_cuts
 from tabstudy.llm.simhash import simhash_groups
 from tabstudy.llm.substrings import drop_repeated_windows
-from tabstudy.llm.suffixes import drop_repeated_strings, merge, transform
+from tabstudy.llm.suffixes import drop_repeated_strings, merge, rotations, transform
 from tabstudy.llm.toxicity import score_documents, train
 from tabstudy.llm.urls import judge_urls
 
@@ -117,7 +117,8 @@ def test_repeated_strings(spark, docs, length):
 def test_merged_transforms_group_equal_strings():
     texts = [b"banana bandana", b"a cabana band"]
     parts = [(np.frombuffer(t, dtype=np.uint8).astype(np.uint16) + 1, len(t)) for t in texts]
-    made = [transform(np.append(t, 0).astype(np.uint16), np.array([n + 1]), 4) for t, n in parts]
+    closed = [(np.append(t, 0).astype(np.uint16), np.array([n + 1])) for t, n in parts]
+    made = [(transform(t, n, order), order) for t, n in closed for order in [rotations(t, n, 4)]]
     groups = defaultdict(set)
     for text, (_, order), block in zip(texts, made, merge([m[0] for m in made], 4)):
         for at, number in zip(order, block):
