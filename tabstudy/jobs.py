@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabstudy.functions.rules import EXCLUDED_SET
 from tabstudy.operators import association, cohort, features, grid, metrics, portfolio, scores, splits
 from tabstudy.plans import ingest
 from tabstudy.session import scratch_path, stored
@@ -78,6 +79,17 @@ def _members(t: Tables) -> DataFrame:
     return stored(cohort.cohort_members(t), "cohort")
 
 
+def disease_onset(spark: SparkSession, base: str) -> DataFrame:
+    """Labels for predicting new disease after the first admission."""
+    return cohort.disease_onset(_t(spark, base))
+
+
+def hourly_measurements(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly values of every item measured during the cohort's first admissions."""
+    t = _t(spark, base)
+    return features.hourly_measurements(t, _members(t))
+
+
 def balanced_halves(spark: SparkSession, base: str) -> DataFrame:
     return splits.balanced_halves(_members(_t(spark, base)))
 
@@ -240,6 +252,12 @@ def distinct_configs(spark: SparkSession, base: str) -> DataFrame:
     return grid.distinct_configs(_t(spark, base).param_grid)
 
 
+def parameter_effects(spark: SparkSession, base: str) -> DataFrame:
+    """How each hyperparameter moves the score."""
+    t = _t(spark, base)
+    return grid.parameter_effects(scores.mean_scores(t.fold_scores, exclude_sets=[EXCLUDED_SET]), t.param_grid)
+
+
 def sweep_resume_plan(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return grid.sweep_resume_plan(t.fold_scores, t.param_grid)

@@ -179,3 +179,39 @@ def cohort_attrition(tables: Tables, max_stay: timedelta = DEFAULT_MAX_STAY) ->
     return counts.select(F.inline(steps)).select(
         F.col("step").cast("int"), "condition", F.col("remaining").cast("long"), F.col("removed").cast("long")
     )
+
+
+def disease_onset(tables: Tables, members: DataFrame | None = None,
+                  rules: tuple[PrefixRule, ...] = DIAGNOSIS_RULES) -> DataFrame:
+    """First later appearance of every diagnosis group that a cohort member's
+    first admission lacks: one row per (subject_id, target).
+
+    ``onset_hadm_id`` is the earliest later admission with the flag, and ``days``
+    runs from the first admission to it, or to the subject's last admission if
+    the group never appears. Diagnoses become one row of flags per admission, and
+    admissions one row per subject, each with partial aggregation, so neither a
+    repeated diagnosis nor a subject with many admissions needs a sort."""
+    if members is None:
+        members = cohort_members(tables)
+    code = F.col("icd_code")
+    flags = tables.diagnoses_icd.groupBy("subject_id", "hadm_id").agg(
+        *[F.bool_or(rule_matches(code, r)).alias(r.name) for r in rules])
+    firsts = members.select("subject_id", "first_admission_id")
+    visit = F.struct("admittime", "hadm_id")
+    later = F.col("hadm_id") != F.col("first_admission_id")
+    per_subject = (
+        tables.admissions.select("subject_id", "hadm_id", "admittime").join(firsts, on="subject_id")
+        .join(flags, on=["subject_id", "hadm_id"], how="left")
+        .groupBy("subject_id").agg(
+            F.count_if(later).alias("n_later"), F.min("admittime").alias("_start"), F.max("admittime").alias("_end"),
+            *[F.bool_or(~later & F.coalesce(r.name, F.lit(False))).alias(f"_had_{r.name}") for r in rules],
+            *[F.min(F.when(later & F.col(r.name), visit)).alias(r.name) for r in rules])
+    )
+    long = per_subject.select("subject_id", "n_later", "_start", "_end", F.inline(F.array(*[
+        F.struct(F.lit(r.name).alias("target"), F.col(f"_had_{r.name}").alias("_had"), F.col(r.name).alias("_onset"))
+        for r in rules])))
+    until = F.coalesce(F.col("_onset.admittime"), F.col("_end"))
+    return long.where(~F.col("_had")).select(
+        "subject_id", "target", "n_later", F.col("_onset").isNotNull().alias("onset"),
+        F.col("_onset.hadm_id").alias("onset_hadm_id"),
+        (F.timestamp_diff("MICROSECOND", F.col("_start"), until) / 86_400_000_000.0).alias("days"))

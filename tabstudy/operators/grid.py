@@ -56,7 +56,7 @@ def expected_batches(fold_scores: DataFrame, param_grid: DataFrame, targets: Seq
         .select("set_index", F.explode(F.array(*[F.lit(t) for t in targets])).alias("target"))
         .select("set_index", "target", F.inline(layouts))
     )
-    return runs.join(template, on="experiment")
+    return runs.join(F.broadcast(template), on="experiment")  # grid size x targets x layouts
 
 
 def sweep_resume_plan(fold_scores: DataFrame, param_grid: DataFrame) -> DataFrame:
@@ -69,3 +69,27 @@ def sweep_resume_plan(fold_scores: DataFrame, param_grid: DataFrame) -> DataFram
     joined = expected.join(present, on=cond, how="left").select(
         *[expected[k] for k in keys], F.coalesce(present["n_folds"], F.lit(0)).cast("int").alias("n_folds"))
     return joined.where(F.col("n_folds") < 4)
+
+
+def parameter_effects(means: DataFrame, param_grid: DataFrame) -> DataFrame:
+    """Mean and best score per quarter of each hyperparameter's values, by target
+    and booster.
+
+    A configuration's quarter comes from the share of its booster's grid rows with
+    at most its own value, so equal values share a quarter; NaN counts as the
+    largest value, and a missing value has no quarter. ``means`` has one mean score
+    per configuration, target, half and budget. The grid is a fixed-size table, so
+    it goes to all tasks and the scores are aggregated where they lie."""
+    numeric = [p for p in PARAMS if p != "booster"]
+    long = grid_normalize(param_grid).select("set_index", "booster", F.inline(F.array(*[
+        F.struct(F.lit(p).alias("parameter"), F.col(p).cast("double").alias("v")) for p in numeric])))
+    same = Window.partitionBy("booster", "parameter")
+    share = 4 * F.count("v").over(same.orderBy("v")) / F.count(F.lit(1)).over(same)
+    quarters = long.withColumn("quarter", F.ceil(share).cast("int")).where(F.col("v").isNotNull())
+    per_set = quarters.groupBy("set_index", "booster").agg(F.collect_list(F.struct("parameter", "quarter", "v")).alias("_p"))
+    scored = means.where(F.col("auc_mean").isNotNull()).select(
+        "run_id", "experiment", "set_index", "target", "half", "budget", "auc_mean")
+    rows = scored.join(F.broadcast(per_set), on="set_index").select("*", F.inline("_p"))
+    return rows.groupBy("run_id", "experiment", "target", "half", "budget", "booster", "parameter", "quarter").agg(
+        F.count(F.lit(1)).alias("n_sets"), F.min("v").alias("low"), F.max("v").alias("high"),
+        F.avg("auc_mean").alias("mean_auc"), F.max("auc_mean").alias("best_auc"))

@@ -4,6 +4,7 @@ on the copy with nulls, repeated rows and repeated keys."""
 
 import os
 
+import pandas as pd
 import pytest
 
 from tabstudy import jobs, sql
@@ -44,6 +45,8 @@ CASES = {
     "average_ranking": ["run_id", "held_out", "set_index"],
     "grid_normalize": ["set_index"],
     "distinct_configs": ["first_set_index"],
+    "disease_onset": ["subject_id", "target"],
+    "parameter_effects": ["run_id", "experiment", "target", "half", "budget", "booster", "parameter", "quarter"],
     "sweep_resume_plan": ["run_id", "experiment", "set_index", "target", "half", "budget"],
 }
 
@@ -55,3 +58,12 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     got = getattr(jobs, name)(spark, base).toPandas()
     want = duck(sql.standalone(name), base)
     assert_same(got, want, CASES[name], tol=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hourly_measurements_match_reference_sql(spark, data_root, folder):
+    """As above, but compared by column: the grid has about a million rows."""
+    base, keys = os.path.join(data_root, folder), ["hadm_id", "source", "itemid", "hour"]
+    got, want = jobs.hourly_measurements(spark, base).toPandas(), duck(sql.standalone("hourly_measurements"), base)
+    got, want = (df.sort_values(keys).reset_index(drop=True) for df in (got, want))
+    pd.testing.assert_frame_equal(got, want, check_dtype=False, rtol=1e-9)
