@@ -75,7 +75,7 @@ def diagnosis_flags(tables: Tables, rules: tuple[PrefixRule, ...] = DIAGNOSIS_RU
     )
 
 
-def _admission_event_summary(tables: Tables, rules=DIAGNOSIS_RULES) -> DataFrame:
+def admission_event_summary(tables: Tables, rules=DIAGNOSIS_RULES) -> DataFrame:
     """Rows per (subject_id, hadm_id) of every counted table, plus diagnosis
     flags, from one exchange over a tagged union of the key columns."""
     parts = []
@@ -111,7 +111,7 @@ def cohort_staging(tables: Tables, rules: tuple[PrefixRule, ...] = DIAGNOSIS_RUL
         (F.col("dischtime") - F.col("admittime")).alias("time_spent"),
         F.col("deathtime").isNotNull().alias("died"),
     )
-    summary = _admission_event_summary(tables, rules).withColumnRenamed("hadm_id", "first_admission_id")
+    summary = admission_event_summary(tables, rules).withColumnRenamed("hadm_id", "first_admission_id")
     staged = patients.join(first, on="subject_id", how="left").join(
         summary, on=["subject_id", "first_admission_id"], how="left"
     )

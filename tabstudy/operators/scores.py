@@ -95,7 +95,7 @@ def _pair_overlap(top_a: DataFrame, top_b: DataFrame, present_a: DataFrame, pres
     )
     pairs = (
         present_a.select("run_id", F.col("target").alias("target_a"))
-        .join(present_b.select("run_id", F.col("target").alias("target_b")), on="run_id")
+        .join(F.broadcast(present_b.select("run_id", F.col("target").alias("target_b"))), on="run_id")  # 12 rows a run
         .where(F.col("target_a") != F.col("target_b"))
     )
     return pairs.join(inter, on=["run_id", "target_a", "target_b"], how="left").select(
@@ -208,7 +208,7 @@ def cross_family_overlap(fold_scores: DataFrame, external_scores: DataFrame, k:
                .agg(F.count(F.lit(1)).alias("n_tasks")).withColumn("_k", F.lit(0)))
     s = counts.join(x, on="set_index").groupBy(*cell).agg(F.sum(F.col("c") * F.col("x")).alias("s"))
     n = means.select(*cell, "target").distinct().groupBy(*cell).agg(F.count(F.lit(1)).alias("n"))
-    out = n.join(s, on=cell, how="left").withColumn("_k", F.lit(0)).join(n_tasks, on="_k", how="inner")
+    out = n.join(s, on=cell, how="left").withColumn("_k", F.lit(0)).join(F.broadcast(n_tasks), on="_k", how="inner")
     pairs = F.col("n") * F.col("n_tasks")
     return out.select(
         *cell, F.when(pairs > 0, F.coalesce("s", F.lit(0)) / pairs).alias("mean_overlap")
@@ -341,7 +341,7 @@ def sum_ranking(fold_scores: DataFrame, exclude_sets: Sequence[int] = (EXCLUDED_
     target of its run except its own: at most targets - 1 copies), then one
     aggregation sums per (run, held_out, half, set)."""
     sc = minmax_scale(fold_scores, by_half=False, exclude_sets=exclude_sets)
-    spread = sc.join(_run_targets(sc), on="run_id").select(
+    spread = sc.join(F.broadcast(_run_targets(sc)), on="run_id").select(
         "run_id", "set_index", F.col("half").alias("source_half"), "scaled",
         F.explode(F.array_remove(F.col("_targets"), F.col("target"))).alias("held_out"),
     )
@@ -380,7 +380,8 @@ def transfer_curve(fold_scores: DataFrame, external_scores: DataFrame, steps: in
     )
     ext = external_sum_ranking(external_scores).where(F.col("rank") <= steps)
     run_targets = means.select("run_id", "target", F.lit("external").alias("source")).distinct()
-    ext_orders = run_targets.join(ext.select(F.lit("external").alias("source"), "rank", "set_index"), on="source")
+    ext_orders = run_targets.join(  # at most ``steps`` rows
+        F.broadcast(ext.select(F.lit("external").alias("source"), "rank", "set_index")), on="source")
     all_orders = orders.unionByName(ext_orders)
     valued = all_orders.join(target_vals, on=["run_id", "target", "set_index"], how="left")
     curves = all_orders.select("run_id", "target", "source").distinct().select(

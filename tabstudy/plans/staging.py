@@ -1,86 +1,95 @@
 """Incremental maintenance of the per-patient staging table.
 
-The stored staging table is partitioned by a hash bucket of subject_id. When
-new source rows arrive, only the subjects they mention can change: their
-staging rows are recomputed from the old plus new source rows (every source
-read is narrowed to those subjects by a semi join), and only the buckets
-holding them are rewritten with dynamic partition overwrite. The new bucket
-contents are first written to a folder of their own, so the overwrite never
-reads the files it replaces, and a lost executor can recompute from that
-written copy instead of from the whole lineage.
+The stored table is a stack of layers. A merge adds one layer that holds only the
+subjects mentioned by new source rows, and readers take each subject's row from
+the newest layer. No file is ever rewritten, and a layer counts only once its
+write has finished, so a failed merge leaves the table as it was.
+
+Event rows only add to the counts and flags of a first admission. Old source
+rows are therefore read again only for subjects with new patient or admission
+rows, whose first admission may have changed.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstudy.operators.cohort import STAGING_COLUMNS, cohort_staging
-from tabstudy.session import checkpoint_dir
+from tabstudy.functions.rules import COUNTED_TABLES, DIAGNOSIS_RULES
+from tabstudy.operators.cohort import STAGING_COLUMNS, admission_event_summary, cohort_staging
+from tabstudy.plans.ingest import filesystem
 from tabstudy.sources.tables import Tables
 
 SOURCE_TABLES = ("patients", "admissions", "chartevents", "outputevents", "labevents", "microbiologyevents",
                  "diagnoses_icd")
-BUCKET = "subject_bucket"
+LAYER = "layer"
 
 
-def subject_bucket(n_buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col("subject_id")), F.lit(n_buckets)).cast("int")
+def finished_layers(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the layers whose write has finished, oldest first."""
+    fs, root, jvm = filesystem(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    numbers = sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{LAYER}="))
+    return [n for n in numbers if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{LAYER}={n}/_SUCCESS"))]
 
 
-def write_staging(staged: DataFrame, path: str, n_buckets: int = 64) -> None:
-    """Store a staging table partitioned by subject bucket."""
-    (staged.withColumn(BUCKET, subject_bucket(n_buckets)).hint("rebalance", BUCKET)
-     .write.mode("errorifexists").partitionBy(BUCKET).parquet(path))
+def write_staging(staged: DataFrame, path: str) -> None:
+    """Store a whole staging table as the first layer of a new folder. Applied to
+    ``read_staging``, this also packs a table of many layers into one."""
+    staged.select(*STAGING_COLUMNS).write.mode("errorifexists").parquet(f"{path}/{LAYER}=0")
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*STAGING_COLUMNS)
+    """The staging table: each subject's row from the newest layer that has one."""
+    folders = [f"{path}/{LAYER}={n}" for n in finished_layers(spark, path)]
+    rows = spark.read.option("basePath", path).parquet(*folders)
+    if len(folders) == 1:
+        return rows.select(*STAGING_COLUMNS)
+    newest = F.max_by(F.struct(*STAGING_COLUMNS), LAYER).alias("_row")
+    return rows.groupBy("subject_id").agg(newest).select("_row.*")
+
+
+def _subjects(tables: list[DataFrame]) -> DataFrame:
+    ids = tables[0].select("subject_id")
+    for df in tables[1:]:
+        ids = ids.unionByName(df.select("subject_id"))
+    return ids.where(F.col("subject_id").isNotNull()).distinct()
+
+
+def rebuilt_rows(old: Tables, new: Tables) -> DataFrame:
+    """Staging rows of subjects with new patient or admission rows, from all source rows."""
+    subjects = _subjects([new.patients, new.admissions])
+    merged = old
+    for name in SOURCE_TABLES:
+        rows = old.get(name)
+        rows = rows.unionByName(new.get(name).select(*rows.columns))
+        merged = merged.with_table(name, rows.join(subjects, on="subject_id", how="left_semi"))
+    return cohort_staging(merged)
 
 
-def touched_subjects(new_rows: dict[str, DataFrame]) -> DataFrame:
-    """Every subject mentioned by a new row of any source table."""
-    ids = [df.select("subject_id") for df in new_rows.values()]
-    out = ids[0]
-    for df in ids[1:]:
-        out = out.unionByName(df)
-    return out.where(F.col("subject_id").isNotNull()).distinct()
+def grown_rows(staged: DataFrame, new: Tables) -> DataFrame:
+    """Staging rows of all other subjects with new events in their first admission:
+    counts grow, and flags may turn true."""
+    counts, flags = [name for name, _ in COUNTED_TABLES], [rule.name for rule in DIAGNOSIS_RULES]
+    added = admission_event_summary(new).select(
+        "subject_id", F.col("hadm_id").alias("first_admission_id"),
+        *[F.col(c).alias(f"_new_{c}") for c in (*counts, *flags)])
+    rows = staged.join(_subjects([new.patients, new.admissions]), on="subject_id", how="left_anti").join(
+        added, on=["subject_id", "first_admission_id"])
+    return rows.withColumns({
+        **{c: F.col(c) + F.col(f"_new_{c}") for c in counts}, **{c: F.col(c) | F.col(f"_new_{c}") for c in flags},
+    }).select(*STAGING_COLUMNS)
 
 
-def recompute_touched(old: Tables, new_rows: dict[str, DataFrame], touched: DataFrame) -> DataFrame:
-    """Staging rows of the touched subjects from old plus new source rows."""
-    merged = Tables(old.spark, old.base)
-    for name in SOURCE_TABLES:
-        df = old.get(name)
-        if name in new_rows:
-            df = df.unionByName(new_rows[name].select(*df.columns))
-        merged = merged.with_table(name, df.join(touched, on="subject_id", how="left_semi"))
-    return cohort_staging(merged)
-
+def staging_merge(spark: SparkSession, path: str, old: Tables, new_rows: dict[str, DataFrame]) -> DataFrame:
+    """Merge new source rows into the staging table at ``path`` and return it read back.
 
-def staging_merge(spark: SparkSession, staging_path: str, old: Tables, new_rows: dict[str, DataFrame],
-                  n_buckets: int = 64) -> DataFrame:
-    """Merge new source rows into the stored staging table in place: the
-    buckets of touched subjects are rewritten, all others stay as they are.
-    Returns the merged table read back from storage."""
-    touched = touched_subjects(new_rows)
-    fresh = recompute_touched(old, new_rows, touched)
-    stored = spark.read.parquet(staging_path)
-    buckets = touched.select(subject_bucket(n_buckets).alias(BUCKET)).distinct()
-    untouched_in_buckets = (
-        stored.join(buckets, on=BUCKET, how="left_semi").join(touched, on="subject_id", how="left_anti")
-        .select(*STAGING_COLUMNS)
-    )
-    content = untouched_in_buckets.unionByName(fresh.select(*STAGING_COLUMNS)).withColumn(BUCKET, subject_bucket(n_buckets))
-    staged_copy = f"{checkpoint_dir(spark).rstrip('/')}/staging-merge-{uuid.uuid4().hex}"
-    content.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(staged_copy)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (spark.read.parquet(staged_copy).hint("rebalance", BUCKET).write.mode("overwrite")
-         .partitionBy(BUCKET).parquet(staging_path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return read_staging(spark, staging_path)
+    ``old`` holds the source rows that the stored table was built from. One merge
+    may run at a time: a second one fails, as both would write the same layer."""
+    new = old
+    for name in SOURCE_TABLES:
+        new = new.with_table(name, new_rows.get(name, old.get(name).where(F.lit(False))))
+    changed = rebuilt_rows(old, new).unionByName(grown_rows(read_staging(spark, path), new))
+    layer = finished_layers(spark, path)[-1] + 1
+    changed.write.mode("errorifexists").parquet(f"{path}/{LAYER}={layer}")
+    return read_staging(spark, path)

@@ -31,6 +31,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass":  # keeps large streaming state outside the heap
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if master.startswith("local"):
         conf |= {"spark.driver.host": "127.0.0.1", "spark.driver.bindAddress": "127.0.0.1", "spark.driver.memory": "8g"}

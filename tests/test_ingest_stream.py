@@ -8,7 +8,7 @@ from tabstudy.plans import ingest, staging
 from tabstudy.sources.schemas import FOLD_SCORES
 from tabstudy.sources.tables import Tables, read_table
 from tabstudy.streaming import chart_stats
-from tests.fixtures import table
+from tests.fixtures import hospital, table
 from tests.oracle import assert_same
 from tests.test_scores import _fold
 
@@ -72,15 +72,30 @@ def test_staging_merge_equals_full_rebuild(spark, data_root, scratch):
         arriving = F.pmod(F.xxhash64(*key), F.lit(7)) == 3
         old, new[name] = old.with_table(name, df.where(~arriving)), df.where(arriving)
     path = os.path.join(scratch, "staging")
-    staging.write_staging(cohort_staging(old), path, n_buckets=16)
-    before = {p: os.listdir(os.path.join(path, p)) for p in os.listdir(path) if p.startswith(staging.BUCKET)}
-    merged = staging.staging_merge(spark, path, old, new, n_buckets=16).toPandas()
-    want = cohort_staging(whole).toPandas()
-    assert_same(merged[list(STAGING_COLUMNS)], want, ["subject_id"])
-    touched = {r[0] for r in staging.touched_subjects(new).select(staging.subject_bucket(16)).distinct().collect()}
-    for part, files in before.items():
-        if int(part.split("=")[1]) not in touched:
-            assert os.listdir(os.path.join(path, part)) == files  # untouched buckets are not rewritten
+    staging.write_staging(cohort_staging(old), path)
+    first = os.path.join(path, "layer=0")
+    before = {name: os.stat(os.path.join(first, name)).st_mtime_ns for name in os.listdir(first)}
+    merged = staging.staging_merge(spark, path, old, new).toPandas()
+    assert_same(merged[list(STAGING_COLUMNS)], cohort_staging(whole).toPandas(), ["subject_id"])
+    assert before == {name: os.stat(os.path.join(first, name)).st_mtime_ns for name in os.listdir(first)}
+
+
+def test_staging_merge_writes_touched_subjects_only(spark, scratch):
+    """New events of subject 3's first admission change that row alone; an
+    unfinished layer is ignored."""
+    old = hospital(spark)
+    path = os.path.join(scratch, "staging")
+    staging.write_staging(cohort_staging(old), path)
+    stay = old.admissions.where("subject_id = 3").orderBy("admittime", "hadm_id").first()
+    new = {"diagnoses_icd": table(spark, "diagnoses_icd", [
+        {"subject_id": 3, "hadm_id": stay.hadm_id, "seq_num": 90, "icd_code": "F10", "icd_version": 10}])}
+    was = {r.subject_id: r for r in staging.read_staging(spark, path).collect()}
+    now = {r.subject_id: r for r in staging.staging_merge(spark, path, old, new).collect()}
+    assert [r.subject_id for r in spark.read.parquet(os.path.join(path, "layer=1")).collect()] == [3]
+    assert now[3].alcohol_diagnosed and now[3].diagnoses_count == was[3].diagnoses_count + 1
+    assert {k: r for k, r in now.items() if k != 3} == {k: r for k, r in was.items() if k != 3}
+    os.makedirs(os.path.join(path, "layer=2"))
+    assert staging.finished_layers(spark, path) == [0, 1]
 
 
 def test_stream_restart_does_not_double_count(spark, data_root, scratch):
