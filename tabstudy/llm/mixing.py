@@ -61,9 +61,8 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = N
                 [(value, float(share)) for value, share in given.items()], f"{margin} string, _target double")
         else:
             shares = cells.groupBy(margin).agg(F.pow(total, F.lit(FLATTENING[margin])).alias("_target"))
-        whole = shares.agg(F.sum("_target").alias("_whole"))
-        shares = shares.crossJoin(F.broadcast(whole)).select(  # one row
-            margin, (F.col("_target") / F.col("_whole")).alias(f"_{margin}"))
+        whole = shares.agg(F.sum("_target")).first()[0] or 1.0
+        shares = shares.select(margin, (F.col("_target") / whole).alias(f"_{margin}"))
         cells = cells.join(shares, margin, "left").fillna(0.0, [f"_{margin}"])
     cells = stored(cells.where("tokens > 0").withColumn("weight", F.lit(1.0)), "cells")
     for _ in range(SWEEPS):
