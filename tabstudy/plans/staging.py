@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tabstudy.functions.rules import COUNTED_TABLES, DIAGNOSIS_RULES
 from tabstudy.operators.cohort import STAGING_COLUMNS, admission_event_summary, cohort_staging
 from tabstudy.plans.ingest import filesystem
+from tabstudy.session import stored
 from tabstudy.sources.tables import Tables
 
 SOURCE_TABLES = ("patients", "admissions", "chartevents", "outputevents", "labevents", "microbiologyevents",
@@ -56,9 +57,8 @@ def _subjects(tables: list[DataFrame]) -> DataFrame:
     return ids.where(F.col("subject_id").isNotNull()).distinct()
 
 
-def rebuilt_rows(old: Tables, new: Tables) -> DataFrame:
-    """Staging rows of subjects with new patient or admission rows, from all source rows."""
-    subjects = _subjects([new.patients, new.admissions])
+def rebuilt_rows(old: Tables, new: Tables, subjects: DataFrame) -> DataFrame:
+    """Staging rows of the given subjects from all their source rows."""
     merged = old
     for name in SOURCE_TABLES:
         rows = old.get(name)
@@ -67,14 +67,14 @@ def rebuilt_rows(old: Tables, new: Tables) -> DataFrame:
     return cohort_staging(merged)
 
 
-def grown_rows(staged: DataFrame, new: Tables) -> DataFrame:
-    """Staging rows of all other subjects with new events in their first admission:
+def grown_rows(staged: DataFrame, new: Tables, subjects: DataFrame) -> DataFrame:
+    """Staging rows of all but the given subjects with new events in their first admission:
     counts grow, and flags may turn true."""
     counts, flags = [name for name, _ in COUNTED_TABLES], [rule.name for rule in DIAGNOSIS_RULES]
     added = admission_event_summary(new).select(
         "subject_id", F.col("hadm_id").alias("first_admission_id"),
         *[F.col(c).alias(f"_new_{c}") for c in (*counts, *flags)])
-    rows = staged.join(_subjects([new.patients, new.admissions]), on="subject_id", how="left_anti").join(
+    rows = staged.join(subjects, on="subject_id", how="left_anti").join(
         added, on=["subject_id", "first_admission_id"])
     return rows.withColumns({
         **{c: F.col(c) + F.col(f"_new_{c}") for c in counts}, **{c: F.col(c) | F.col(f"_new_{c}") for c in flags},
@@ -89,7 +89,8 @@ def staging_merge(spark: SparkSession, path: str, old: Tables, new_rows: dict[st
     new = old
     for name in SOURCE_TABLES:
         new = new.with_table(name, new_rows.get(name, old.get(name).where(F.lit(False))))
-    changed = rebuilt_rows(old, new).unionByName(grown_rows(read_staging(spark, path), new))
+    subjects = stored(_subjects([new.patients, new.admissions]), "subjects")
+    changed = rebuilt_rows(old, new, subjects).unionByName(grown_rows(read_staging(spark, path), new, subjects))
     layer = finished_layers(spark, path)[-1] + 1
     changed.write.mode("errorifexists").parquet(f"{path}/{LAYER}={layer}")
     return read_staging(spark, path)
