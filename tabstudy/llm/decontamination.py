@@ -1,9 +1,10 @@
-"""Benchmark decontamination by rare n-gram seeds and word alignment.
+"""Benchmark decontamination by n-gram seeds and word alignment.
 
-Benchmark items are split into word n-grams. The rarest ones, by the number of
-documents that hold them, are seeds: they join passages of training documents to
-the items. Each joined passage is then aligned with its item by Smith-Waterman
-over words, so paraphrased and edited copies score as well as exact ones.
+Benchmark items are split into word n-grams. All of them are seeds: they join
+passages of training documents to the items. A copy with few enough edits keeps a
+known number of its n-grams, so passages with fewer are passed over without loss.
+The others are aligned with their item by Smith-Waterman over words, so edited
+copies are found as well as exact ones.
 
 The benchmark is the query side: it is read in blocks of bounded size, and each
 block goes to all tasks, which scan every document. Documents are not shuffled.
@@ -22,10 +23,10 @@ from pyspark.sql import functions as F
 from tabstudy.llm.text import LOWER, slabs, span_hashes, window_hashes, words
 from tabstudy.session import stored
 
-#: Words per seed; of so many seeds in a row the rarest are used.
-SEED_WORDS, STRETCH = 3, 3
-#: Bytes of benchmark text that go to the tasks at once.
-BLOCK_BYTES = 8 << 20
+#: Words per seed.
+SEED_WORDS = 3
+#: Bytes of benchmark text that go to the tasks at once, and of document text that is joined to it at once.
+BLOCK_BYTES, SCAN_BYTES = 8 << 20, 1 << 18
 #: Lower-case letters, digits and all non-ASCII bytes; anything else separates words.
 PLAIN = np.where([chr(b).isalnum() or b > 127 for b in range(256)], LOWER, 32).astype(np.uint8)
 
@@ -66,24 +67,13 @@ def read_items(rows: list[tuple[int, str]]) -> Items:
     return Items(np.array([i for i, _ in rows], dtype=np.int64), ends, hashes, seeds[order], places[order])
 
 
-def rare_seeds(items: Items, counts: dict[int, int]) -> Items:
-    """Keep the n-grams that are the rarest of some ``STRETCH`` neighbours in their item.
+def fewest_seeds(length: np.ndarray, least: float) -> np.ndarray:
+    """Seeds that a passage shares at least with an item of ``length`` words if it scores ``least``.
 
-    Rarity is relative, so an item all of whose n-grams are common keeps seeds, and
-    every stretch of an item has one.
+    With m matches and e edits the score is (m - e) / length, and the matches stand
+    in at most e + 1 runs, each of which holds all but two of its words as seeds.
     """
-    found = np.array([counts.get(int(s), 0) for s in items.seeds.view(np.int64)], dtype=np.int64)
-    by_place = np.argsort(items.places)
-    place, count = items.places[by_place], found[by_place]
-    item = np.searchsorted(items.ends, place, "right")
-    kept = np.zeros(len(place), dtype=bool)
-    for s in range(len(place)):
-        e = min(s + STRETCH, int(np.searchsorted(item, item[s], "right")))
-        if e - s == STRETCH or s == 0 or item[s - 1] != item[s]:
-            kept[s:e] |= count[s:e] == count[s:e].min()
-    chosen = np.zeros(len(place), dtype=bool)
-    chosen[by_place] = kept
-    return Items(items.ids, items.ends, items.words, items.seeds[chosen], items.places[chosen])
+    return np.maximum(1, np.ceil((2 * least - 1) * length - (SEED_WORDS - 1) - 1e-9))
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
@@ -121,14 +111,17 @@ def matches(items: Items, hashes: np.ndarray, rows: np.ndarray, least: float) ->
     finish = np.minimum(word - (place - items.ends[item]) + length + length // 4, rows[row + 1])
     order = np.lexsort((begin, item, row))
     best: dict[tuple[int, int], tuple[float, int, int]] = {}
+    needed = fewest_seeds(length, least)
     at = 0
     while at < len(order):
-        k = order[at]
+        k, first_seed = order[at], at
         low, high = int(begin[k]), int(finish[k])
         at += 1
         while at < len(order) and row[order[at]] == row[k] and item[order[at]] == item[k] and begin[order[at]] <= high:
             high = max(high, int(finish[order[at]]))
             at += 1
+        if at - first_seed < needed[k]:
+            continue
         own = items.words[items.ends[item[k]]:items.ends[item[k] + 1]]
         score, end = align(own, hashes[low:high])
         if score >= least:
@@ -148,7 +141,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.6
     ``score`` is the alignment score over the item's length, 1 for an exact copy;
     rows below ``least`` are left out. A document has one row per item, with its
     best passage. Case and punctuation do not count. Null and empty texts and items
-    of fewer than three words match nothing, nor do items with a null id. Repeated
+    of fewer than three words match nothing, nor do items with a null id. Copies of
+    items of up to ten words are found if three words in a row are unchanged. Repeated
     rows each give their matches. An empty table on either side gives an empty
     result; other columns are ignored.
     """
@@ -161,38 +155,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.6
     for block in range(blocks if size else 0):
         part = known.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
         items = read_items([tuple(r) for r in part.orderBy("item_id", "text").collect()])
-        found = found.unionByName(_scan(rows, rare_seeds(items, _document_counts(rows, items)), least, schema))
+        found = found.unionByName(_scan(rows, items, least, schema))
     return found
 
 
-def _document_counts(rows: DataFrame, items: Items) -> dict[int, int]:
-    """Number of documents that hold each n-gram of the items."""
-    seeds = np.unique(items.seeds)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(seeds), dtype=np.int64)
-        for batch in batches:
-            for _, data, offsets in slabs(batch.column(0)) if len(seeds) else ():
-                hashes, ends = _word_hashes(data, offsets)
-                windows, starts = _windows(hashes, ends)
-                at = np.minimum(np.searchsorted(seeds, windows), len(seeds) - 1)
-                hit = seeds[at] == windows
-                row = np.searchsorted(ends, starts[hit], "right")
-                total += np.bincount(np.unique(row * len(seeds) + at[hit]) % len(seeds), minlength=len(seeds))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seeds[seen].view(np.int64)), pa.array(total[seen])],
-                                         names=["seed", "n"])
-
-    counts = rows.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n"))
-    return dict(counts.collect())  # at most one row per n-gram of a benchmark block
-
-
 def _scan(rows: DataFrame, items: Items, least: float, schema: str) -> DataFrame:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_pylist()
             found = []
-            for first, data, offsets in slabs(batch.column(1)):
+            for first, data, offsets in slabs(batch.column(1), SCAN_BYTES):
                 found += [(ids[first + row], *rest) for row, *rest in matches(items, *_word_hashes(data, offsets), least)]
             if found:
                 yield pa.RecordBatch.from_arrays(

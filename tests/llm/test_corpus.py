@@ -182,6 +182,18 @@ def test_benchmark_leaks(spark):
     assert find_contamination(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("every, edit", [(5, "{0} changed"), (3, "{0} {1} added"), (4, "{0} {1} added")])
+def test_evenly_edited_leaks_are_found(spark, every, edit):
+    # The edits are made up for the test: each fifth word replaced, or a word put in after each third or fourth.
+    rng = random.Random(4)
+    item = ["".join(rng.choice("abcdefg") for _ in range(5)) for _ in range(40)]
+    parts = [item[k:k + every] for k in range(0, len(item), every)]
+    copy = " ".join(edit.format(" ".join(p[:-1]), p[-1]) for p in parts)
+    docs = spark.createDataFrame([(1, copy), (2, " ".join(item))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in find_contamination(docs, benchmark).collect()} == {1, 2}
+
+
 def test_mix_reaches_targets(spark, docs):
     rows = mix(docs, {"source": {"s0": 0.4, "s1": 0.2, "s2": 0.2, "s3": 0.2}}).collect()
     weight = defaultdict(float)
