@@ -3,7 +3,9 @@
 The corpus is dealt out so that equal strings of ``length`` bytes meet: each such
 string is led by the smallest hash among its shorter substrings, its leader, which
 depends on nothing but its bytes. A leader that occurs once cannot belong to a
-repeat. For all others, every chunk of documents sends the text around them.
+repeat. For all others, every chunk of documents sends the text around them. A leader
+at very many places would bring too much text to one task: its strings are compared by
+their own hashes instead, which spread over all tasks.
 
 Where these texts meet they form shards. Each shard is transformed on its own, and
 the transforms are merged by iterative interleave refinement: a pass moves every
@@ -14,8 +16,11 @@ symbols have a common prefix of that length: they are the repeated intervals. Th
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tabstudy.llm.chunks import (
@@ -25,6 +30,10 @@ from tabstudy.llm.text import mixed, rolling_hashes, slabs, span_hashes
 TEXTS = "range int, chunk int, leaders binary, windows binary, body binary"
 #: Shards that meet in one merge, and text bytes of a chunk and of the text behind one hash range.
 SHARDS, CHUNK_BYTES = 2, 2 << 20
+#: Places of a leader up to which the text around them meets in one task.
+MOST_PLACES = 4096
+#: Steps of the answers: shared leaders, crowded leaders, texts around leaders, strings of crowded leaders.
+SHARED, CROWDED, AROUND, STRINGS = 1, 2, 3, 4
 #: A pass may take several symbols at once, as long as no more than this many combinations occur.
 SYMBOL_BITS, MOST_STEPS, MOST_SYMBOLS = 9, 5, 1 << 16
 
@@ -56,25 +65,34 @@ class Chunk:
         self.leaders[document[:len(self.leaders)] != document[length - 1:]] = 0  # crosses a border
 
     def known(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct leaders, and whether each stands at two places or more here."""
+        """Distinct leaders, and the number of places where each stands here."""
         reach = self.length - self.length // 2
         around = np.concatenate([np.zeros(reach, np.uint64), self.leaders, np.zeros(reach, np.uint64)])
         highest = _sliding(around, reach + 1, np.maximum, 0)
         found = mixed(self.grams[self.grams == highest[:len(self.grams)]])  # smallest hashes would crowd the first range
-        distinct, count = np.unique(found, return_counts=True)
-        return distinct, count > 1
+        return np.unique(found, return_counts=True)
+
+    def runs(self, replies: pa.Table, ranges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Runs that may repeat: first string, number of strings and leader, sorted by leader.
 
-    def runs(self, replies: pa.Table, ranges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First string, number of strings and leader of the runs that may repeat, sorted by leader."""
+        Runs of crowded leaders are left out; the starts of their strings come last.
+        """
         distinct, _ = self.known()
-        shared = distinct[answered(replies, 1, distinct, ranges)]
+        asked = answered(replies, SHARED, distinct, ranges)
+        shared, crowded = distinct[asked], answered(replies, CROWDED, distinct, ranges)[asked]
         if not len(shared):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64), shared
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), shared, np.zeros(0, np.int64)
         starts = np.flatnonzero(np.diff(self.leaders, prepend=~self.leaders[:1]))
         number, leader = np.diff(np.append(starts, len(self.leaders))), mixed(self.leaders[starts])
-        kept = shared[np.minimum(np.searchsorted(shared, leader), len(shared) - 1)] == leader
-        order = np.flatnonzero(kept)[np.argsort(leader[kept], kind="stable")]
-        return starts[order], number[order], leader[order]
+        place = np.minimum(np.searchsorted(shared, leader), len(shared) - 1)
+        kept, many = shared[place] == leader, crowded[place]
+        order = np.flatnonzero(kept & ~many)
+        order = order[np.argsort(leader[order], kind="stable")]
+        return starts[order], number[order], leader[order], _spread(starts[kept & many], number[kept & many])
+
+    def distinct_strings(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted distinct hashes of the strings that start at ``at``, the number of each string's hash, and their counts."""
+        return np.unique(span_hashes(self.data, at, at + self.length), return_inverse=True, return_counts=True)
 
 
 def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -191,41 +209,59 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200, id_column: str = "
     def lead(table: pa.Table) -> pa.Table:
         return questions(table["chunk"][0].as_py(), *Chunk(table, length).known(), ranges)
 
+    def more_than(most: int) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+        return lambda number, places, count: (np.bincount(number, places, minlength=len(count)) > most)[number]
+
     def look_up(asked: pa.Table) -> pa.Table:
-        return answers(asked, 1, lambda number, several, count: (
-            (count > 1) | (np.bincount(number, several, minlength=len(count)) > 0))[number])
+        return pa.concat_tables([answers(asked, SHARED, more_than(1)), answers(asked, CROWDED, more_than(MOST_PLACES))])
 
     def send(table: pa.Table, replies: pa.Table) -> pa.Table:
         chunk, rows = Chunk(table, length), []
-        starts, number, leaders = chunk.runs(replies, ranges)
+        starts, number, leaders, crowded = chunk.runs(replies, ranges)
         bounds = range_bounds(leaders, ranges)
         for k in np.flatnonzero(np.diff(bounds)).tolist():
             own = slice(bounds[k], bounds[k + 1])
             body = chunk.data[_spread(starts[own], number[own] + length - 1)]
             rows.append((k, table["chunk"][0].as_py(), packed(leaders[own]), packed(number[own]), body.tobytes()))
         kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 3]
+        if len(crowded):
+            hashes, _, count = chunk.distinct_strings(crowded)
+            rows += [(*row.values(), None) for row in questions(table["chunk"][0].as_py(), hashes, count, ranges).to_pylist()]
         return pa.table([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
                         names=["range", "chunk", "leaders", "windows", "body"])
 
-    def compare(texts: pa.Table) -> pa.Table:
+    def compare(sent: pa.Table) -> pa.Table:
+        """Judge texts around leaders, and strings, which come as hashes and counts without a body."""
+        texts, strings = sent.filter(pc.is_valid(sent["body"])), sent.filter(pc.is_null(sent["body"]))
+        found = [around(texts)] if len(texts) else []
+        if len(strings):
+            found.append(answers(strings.rename_columns(["range", "chunk", "hashes", "values", "body"]), STRINGS, more_than(1)))
+        return pa.concat_tables([part.select(["chunk", "range", "step", "bits"]) for part in found])
+
+    def around(texts: pa.Table) -> pa.Table:
         leaders, windows = (np.concatenate([unpacked(x) for x in texts[c].to_pylist()]) for c in ("leaders", "windows"))
         body = np.frombuffer(b"".join(texts["body"].to_pylist()), dtype=np.uint8)
         found = repeated_strings(body, windows.astype(np.int64), leaders, length)
         counts = [int(unpacked(x).sum()) for x in texts["windows"].to_pylist()]
         bits = [np.packbits(part).tobytes() for part in np.split(found, np.cumsum(counts)[:-1])]
-        return pa.table([texts["chunk"], texts["range"], pa.array([2] * len(bits), pa.int32()), pa.array(bits, pa.binary())],
+        return pa.table([texts["chunk"], texts["range"], pa.array([AROUND] * len(bits), pa.int32()), pa.array(bits, pa.binary())],
                         names=["chunk", "range", "step", "bits"])
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
         chunk = Chunk(table, length)
-        starts, number, leaders = chunk.runs(replies, ranges)
+        starts, number, leaders, crowded = chunk.runs(replies, ranges)
         bounds, cover = range_bounds(leaders, ranges), np.zeros(len(chunk.data) + 1, dtype=np.int64)
         for key, step, bits in zip(*(replies[c].to_pylist() for c in ("range", "step", "bits"))):
-            if step == 2:
+            if step == AROUND:
                 at = _spread(starts[bounds[key]:bounds[key + 1]], number[bounds[key]:bounds[key + 1]])
                 at = at[np.unpackbits(np.frombuffer(bits, dtype=np.uint8), count=len(at)) > 0]
                 cover[at] += 1
                 cover[at + length] -= 1
+        if len(crowded):
+            hashes, place, _ = chunk.distinct_strings(crowded)
+            at = crowded[answered(replies, STRINGS, hashes, ranges)[place]]
+            cover[at] += 1
+            cover[at + length] -= 1
         gone, kept, removed, spans = np.cumsum(cover[:-1]) > 0, [], [], []
         for low, high in zip(chunk.ends[:-1].tolist(), chunk.ends[1:].tolist()):
             own = gone[low:high]

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from tabstudy.llm import suffixes
 from tabstudy.llm.components import connected_components, labels_of
 from tabstudy.llm.decontamination import find_contamination
 from tabstudy.llm.embeddings import link_vectors
@@ -17,7 +18,7 @@ from tabstudy.llm.mixing import mix
 from tabstudy.llm.sharding import assign_shards, minimax_cuts
 from tabstudy.llm.simhash import simhash_groups
 from tabstudy.llm.substrings import drop_repeated_windows
-from tabstudy.llm.suffixes import drop_repeated_strings, merge, rotations, transform
+from tabstudy.llm.suffixes import drop_repeated_strings, merge, repeated_strings, rotations, transform
 from tabstudy.llm.toxicity import score_documents, train
 from tabstudy.llm.urls import judge_urls
 
@@ -114,6 +115,20 @@ def test_repeated_strings(spark, docs, length):
         assert got[i].n_removed == gone.sum()
 
 
+def test_strings_around_a_common_passage_meet_in_many_tasks(spark, monkeypatch):
+    def bounded(body, windows, leaders, length):
+        assert np.unique(leaders, return_counts=True)[1].max() <= 4096
+        return repeated_strings(body, windows, leaders, length)
+
+    monkeypatch.setattr(suffixes, "repeated_strings", bounded)
+    # Made up for the test: one passage in 6,000 different surroundings, the last of them twice, and 6,000 equal texts.
+    rows = spark.range(12001).selectExpr("id AS doc_id", """CASE WHEN id > 6000 THEN repeat('all the same ', 9) ELSE
+        concat(md5(string(least(id, 5999))), ' a passage that is everywhere ', md5(string(-least(id, 5999)))) END AS text""")
+    got = {r.doc_id: (r.n_removed, r.n_bytes) for r in drop_repeated_strings(rows, 50).collect()}
+    assert {i for i, (removed, _) in got.items() if removed} == set(range(5999, 12001))
+    assert all(removed in (0, size) for removed, size in got.values())
+
+
 def test_merged_transforms_group_equal_strings():
     texts = [b"banana bandana", b"a cabana band"]
     parts = [(np.frombuffer(t, dtype=np.uint8).astype(np.uint16) + 1, len(t)) for t in texts]
