@@ -1,9 +1,9 @@
 """Mixing of sources, languages and topics to target weights by raking.
 
-Iterative proportional fitting multiplies the weights of the (source, language,
-topic) cells by target over actual share, margin after margin, until the token
-shares of all three margins meet their targets. Documents are then sampled with
-probabilities in proportion to their cell's weight.
+Iterative proportional fitting multiplies the probabilities of the (source, language,
+topic) cells by target over actual tokens, margin after margin, until the tokens of
+all three margins meet their targets. The size of the sample is set beforehand. What
+is too rare for its target is kept whole, and the rest makes up for it.
 
 Everything here is DataFrame work: the cells are a small table of sums, and the
 documents are only read, never shuffled with their texts.
@@ -26,6 +26,10 @@ TOPICS = (
     ("contact", r"[\w.]@[\w.]|\(\d{3}\) ?\d{3}"),
     ("table", r" \| "),
 )
+#: Share of the tokens to keep, and the least part of it that flattening leaves of any cell.
+KEPT, LEAST = 0.75, 0.25
+#: Given targets may shrink the sample, but not for values with less than this share of the tokens.
+SCARCE = 0.01
 #: Target shares are observed shares to these powers, brought to a sum of 1.
 FLATTENING = {"source": 0.8, "lang": 0.8, "topic": 1.0}
 SWEEPS, TOLERANCE = 50, 1e-6
@@ -46,52 +50,79 @@ def _margins(docs: DataFrame) -> dict[str, Column]:
             "topic": topic(docs["text"])}
 
 
+def _level(values: DataFrame, size: float) -> float:
+    """Factor of the targets at which the values give ``size`` tokens, none more than it has."""
+    level = size
+    while True:
+        spent = F.col("_target") * level >= F.col("_all")
+        whole, rest = values.agg(F.sum(F.when(spent, F.col("_all"))), F.sum(F.when(~spent, F.col("_target")))).first()
+        raised = (size - (whole or 0)) / rest if rest else level
+        if raised <= level * (1 + 1e-9):
+            return level
+        level = raised
+
+
 def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
-    """Weights that bring the token shares of all margins to their targets.
+    """Sampling probabilities that bring the tokens of all margins to their targets.
 
     ``cells`` has source, lang, topic and tokens. ``targets`` may give shares by
-    margin and value; values that it leaves out get weight 0. Other margins are
-    flattened by ``FLATTENING``. Returns the cells with a column ``weight``.
+    margin and value; cells of values that it leaves out are dropped. Other margins
+    are flattened by ``FLATTENING``. The sample holds ``KEPT`` of the tokens, or less
+    if given shares need it. Returns the cells with a column ``probability``.
     """
+    targets = {margin: given for margin, given in (targets or {}).items() if given}
+    cells = cells.where("tokens > 0")
+    for margin, given in targets.items():
+        shares = cells.sparkSession.createDataFrame(
+            [(value, float(share)) for value, share in given.items() if share > 0], f"{margin} string, _given_{margin} double")
+        cells = cells.join(shares, margin)
     cells = stored(cells, "cells")
-    total = F.sum("tokens")
+    everything = float(cells.agg(F.sum("tokens")).first()[0] or 1)
+    size, margins = KEPT * everything, {}
     for margin in MARGINS:
-        if given := (targets or {}).get(margin):
-            shares = cells.sparkSession.createDataFrame(
-                [(value, float(share)) for value, share in given.items()], f"{margin} string, _target double")
-        else:
-            shares = cells.groupBy(margin).agg(F.pow(total, F.lit(FLATTENING[margin])).alias("_target"))
-        whole = shares.agg(F.sum("_target")).first()[0] or 1.0
-        shares = shares.select(margin, (F.col("_target") / whole).alias(f"_{margin}"))
-        cells = cells.join(shares, margin, "left").fillna(0.0, [f"_{margin}"])
-    cells = stored(cells.where("tokens > 0").withColumn("weight", F.lit(1.0)), "cells")
+        total = F.sum("tokens")
+        target = F.first(f"_given_{margin}") if margin in targets else F.pow(total, F.lit(FLATTENING[margin]))
+        values = stored(cells.groupBy(margin).agg(total.alias("_all"), target.alias("_target")), "margin")
+        margins[margin] = values.withColumn("_target", F.col("_target") / (values.agg(F.sum("_target")).first()[0] or 1.0))
+        if margin in targets:
+            scarcest = margins[margin].where(F.col("_all") >= SCARCE * everything).agg(F.min(F.col("_all") / F.col("_target")))
+            size = min(size, scarcest.first()[0] or size)
+    for margin, values in margins.items():
+        goal = F.least(F.col("_all"), F.col("_target") * _level(values, size))
+        cells = cells.join(values.select(margin, goal.alias(f"_{margin}")), margin)
+    lowest = 0.0 if targets else LEAST * size / everything
+    cells = stored(cells.withColumn("probability", F.lit(size / everything)), "cells")
     for _ in range(SWEEPS):
-        for margin in MARGINS:
-            sums = cells.groupBy(margin).agg(F.sum(F.col("weight") * F.col("tokens")).alias("_sum"))
-            factor = F.when(F.col("_sum") > 0, F.col(f"_{margin}") / F.col("_sum")).otherwise(0.0)
-            cells = cells.join(sums, margin).withColumn(f"_by_{margin}", factor).withColumn(
-                "weight", F.col("weight") * F.col(f"_by_{margin}")).drop("_sum")
+        cells = cells.withColumn("_before", F.col("probability"))
+        for margin in sorted(MARGINS, key=lambda m: m in targets):  # given shares have the last word
+            whole, goal = F.col("probability") >= 1, F.col(f"_{margin}")
+            sums = cells.groupBy(margin).agg(
+                F.sum(F.when(whole, F.col("tokens")).otherwise(0)).alias("_whole"),
+                F.sum(F.when(whole, 0.0).otherwise(F.col("tokens") * F.col("probability"))).alias("_part"))
+            now = F.col("_whole") + F.col("_part")
+            factor = F.when(goal <= now, goal / now).when(F.col("_part") > 0, (goal - F.col("_whole")) / F.col("_part")).otherwise(1.0)
+            cells = cells.join(sums, margin).withColumn("probability", F.greatest(
+                F.lit(lowest), F.least(F.lit(1.0), F.col("probability") * factor))).drop("_whole", "_part")
         cells = stored(cells, "cells")
-        off = cells.where("weight > 0").agg(F.max(F.greatest(*(F.abs(F.col(f"_by_{m}") - 1) for m in MARGINS)))).first()[0]
-        cells = cells.drop(*(f"_by_{m}" for m in MARGINS))
-        if (off or 0.0) < TOLERANCE:
+        moved = cells.agg(F.max(F.abs(F.col("probability") - F.col("_before")))).first()[0]
+        cells = cells.drop("_before")
+        if (moved or 0.0) < TOLERANCE:
             break
-    return cells.select(*MARGINS, "tokens", "weight")
+    return cells.select(*MARGINS, "tokens", "probability")
 
 
 def with_probability(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
     """The documents with columns ``_source``, ``_lang``, ``_topic`` and ``_probability``.
 
-    The cell with the largest weight is kept whole, so the expected token shares of
-    a sample equal the targets without repeating a document.
+    No document is repeated: a source, language or topic with fewer tokens than its
+    target is kept whole, and the others share what it leaves.
     """
     margins = _margins(docs)
     cells = rake(docs.select(*(column.alias(name) for name, column in margins.items()),
                              token_count(docs["text"]).alias("tokens"))
                  .groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), targets)
-    highest = cells.agg(F.max("weight")).first()[0] or 1.0
     keys = cells.select(*(F.col(name).alias(f"_{name}") for name in MARGINS),
-                        (F.col("weight") / highest).alias("_probability"))
+                        F.col("probability").alias("_probability"))
     return (docs.withColumns({f"_{name}": column for name, column in margins.items()})
             .join(keys, [f"_{name}" for name in MARGINS], "left").fillna(0.0, ["_probability"]))
 

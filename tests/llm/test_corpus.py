@@ -218,6 +218,15 @@ def test_mix_reaches_targets(spark, docs):
     assert max(r.probability for r in rows) == 1 and mix(docs.limit(0)).count() == 0
 
 
+def test_a_tiny_source_does_not_shrink_the_mix(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "repeat('word ', 50) AS text", "concat('s', id % 3 % 2) AS source",
+                                        "if(id % 5 = 0, 'de', 'en') AS lang")
+    tiny = spark.createDataFrame([(2000, "five words from somewhere else", "new", "xx")], docs.schema)
+    rows = mix(docs.unionByName(tiny)).collect()
+    kept = sum(r.tokens * r.probability for r in rows) / sum(r.tokens for r in rows)
+    assert abs(kept - 0.75) < 1e-3 and [r.probability for r in rows if r.source == "new"] == pytest.approx([1], abs=1e-3)
+
+
 def test_toxicity_knows_misspellings(spark):
     # The insults are made up for the test.
     rng = random.Random(5)
