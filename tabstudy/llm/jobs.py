@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabstudy.llm import quality
+from tabstudy.llm.centroids import cluster_vectors
 from tabstudy.llm.decontamination import find_contamination
 from tabstudy.llm.embeddings import link_vectors
 from tabstudy.llm.licenses import scan_licences, train_scanner
@@ -15,6 +17,7 @@ from tabstudy.llm.substrings import drop_repeated_windows
 from tabstudy.llm.suffixes import drop_repeated_strings
 from tabstudy.llm.toxicity import score_documents, train_on
 from tabstudy.llm.urls import judge_urls
+from tabstudy.llm.whitening import whiten
 
 #: Crawl rules: allow example sites, but not their English pages or other foreign ones.
 URL_RULES = (
@@ -88,3 +91,26 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Remove every 200-byte string that occurs twice anywhere, and digest what is left."""
     return drop_repeated_strings(_table(spark, folder, "documents"), 200).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2(F.col("kept"), 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the quality of every document; a third of the labelled ids is held out of training."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = quality.train_on(docs, _table(spark, folder, "labels").where(~held_out))
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten the embeddings to their eight strongest components.
+
+    A deviation too large for 64 bits becomes null; ``whiten`` itself returns it as a decimal.
+    """
+    return whiten(_table(spark, folder, "embeddings"), 8, scale=1024, shift=100_000).withColumn(
+        "deviation", F.col("deviation").try_cast("long"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster the embeddings around eight centroids."""
+    return cluster_vectors(_table(spark, folder, "embeddings"), 8, rounds=10, size=64)
