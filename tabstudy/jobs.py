@@ -7,12 +7,12 @@ DataFrame. Jobs that store data write under the session's checkpoint folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabstudy.functions.rules import EXCLUDED_SET
-from tabstudy.operators import association, cohort, features, grid, metrics, portfolio, scores, splits
+from tabstudy.operators import association, cohort, features, grid, linear, metrics, portfolio, scores, splits
 from tabstudy.plans import ingest
 from tabstudy.session import scratch_path, stored
-from tabstudy.sources.schemas import FOLD_SCORES
 from tabstudy.sources.tables import Tables
 
 
@@ -119,14 +119,59 @@ def feature_target_auc_folds(spark: SparkSession, base: str) -> DataFrame:
     return metrics.feature_target_auc(table, features.feature_names(), folds=folds)
 
 
+# --- models -------------------------------------------------------------------
+
+def _study(spark: SparkSession, base: str) -> linear.Study:
+    t = _t(spark, base)
+    members = _members(t)
+    folds = splits.stratified_folds(members, splits.balanced_halves(members))
+    return linear.Study(features.cohort_feature_table(t, members), folds, features.feature_names())
+
+
+def baseline_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Mean fold AUC of the default linear model per target and half."""
+    return _study(spark, base).scores().groupBy("target", "half").agg(
+        F.count("auc").cast("int").alias("n_folds"), F.avg("auc").alias("mean_auc"), F.stddev_samp("auc").alias("std_auc"))
+
+
+def permutation_importance(spark: SparkSession, base: str) -> DataFrame:
+    """AUC that the default model loses when a predictor is shuffled, for all predictors, targets and halves."""
+    return _study(spark, base).importance()
+
+
+def predictor_selection(spark: SparkSession, base: str) -> DataFrame:
+    """The 100 most important predictors per target and half, with the smallest budget that includes each."""
+    return linear.select_predictors(_study(spark, base).importance())
+
+
+def feature_budget(spark: SparkSession, base: str) -> DataFrame:
+    """Training tables of the 10, 20, 50 and 100 most important predictors, stored by budget, target and half."""
+    study = _study(spark, base)
+    chosen = stored(linear.select_predictors(study.importance()), "selection")
+    path = scratch_path(spark, "budget-tables")
+    linear.write_budget_tables(linear.budget_tables(study.rows, chosen, study.predictors), path)
+    return spark.read.parquet(path)
+
+
+def linear_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """Fold AUC of every linear configuration of the grid, per target and half, with all and with the best predictors."""
+    study = _study(spark, base)
+    settings = grid.grid_normalize(_t(spark, base).param_grid).where("booster = 'gblinear'")
+    configurations = [(r.set_index, r.n_estimators, r.learning_rate) for r in settings.collect()]  # grid size
+    chosen = stored(linear.select_predictors(study.importance()), "selection")
+    found = study.scores(configurations).unionByName(study.scores(configurations, chosen))
+    return found.join(F.broadcast(settings), "set_index").select(
+        "set_index", "target", "half", "budget", *grid.PARAMS, "cv", "auc")
+
+
 # --- ingest -------------------------------------------------------------------
 
 def event_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Validated distinct events, stored partitioned by source and item."""
     clean, quarantine = ingest.event_ingest(_t(spark, base))
     root = scratch_path(spark, "events")
-    ingest.store_events(spark, clean, quarantine, root)
-    return ingest.read_current(spark, f"{root}/events").select(*ingest.EVENT_COLUMNS)
+    ingest.store_events(clean, quarantine, root)
+    return spark.read.parquet(f"{root}/events").select(*ingest.EVENT_COLUMNS)
 
 
 def score_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -134,8 +179,8 @@ def score_ingest(spark: SparkSession, base: str) -> DataFrame:
     target and half."""
     clean, quarantine = ingest.score_ingest(_t(spark, base).fold_scores)
     root = scratch_path(spark, "scores")
-    ingest.store_scores(spark, clean, quarantine, root)
-    return ingest.read_current(spark, f"{root}/scores", FOLD_SCORES).select(*ingest.SCORE_COLUMNS)
+    ingest.store_scores(clean, quarantine, root)
+    return ingest.read_scores(spark, root)
 
 
 # --- scores -------------------------------------------------------------------
@@ -258,6 +303,7 @@ def parameter_effects(spark: SparkSession, base: str) -> DataFrame:
     return grid.parameter_effects(scores.mean_scores(t.fold_scores, exclude_sets=[EXCLUDED_SET]), t.param_grid)
 
 
-def sweep_resume_plan(spark: SparkSession, base: str) -> DataFrame:
+def next_trials(spark: SparkSession, base: str) -> DataFrame:
+    """New configurations to try for each target, drawn where its 50 best ones lie."""
     t = _t(spark, base)
-    return grid.sweep_resume_plan(t.fold_scores, t.param_grid)
+    return grid.next_trials(scores.topk_per_group(t.fold_scores), t.param_grid)

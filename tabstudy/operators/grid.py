@@ -93,3 +93,34 @@ def parameter_effects(means: DataFrame, param_grid: DataFrame) -> DataFrame:
     return rows.groupBy("run_id", "experiment", "target", "half", "budget", "booster", "parameter", "quarter").agg(
         F.count(F.lit(1)).alias("n_sets"), F.min("v").alias("low"), F.max("v").alias("high"),
         F.avg("auc_mean").alias("mean_auc"), F.max("auc_mean").alias("best_auc"))
+
+
+def next_trials(best: DataFrame, param_grid: DataFrame, n: int = 20, seed: int = 1) -> DataFrame:
+    """``n`` new configurations per run, target, half and budget, drawn where the best ones lie.
+
+    ``best`` lists the best configurations of each group (as from ``topk_per_group``);
+    their smallest and largest values bound the draw. It is a Latin hypercube: every
+    parameter's range is cut into ``n`` equal strata, and each is used once. Whole
+    numbers stay whole, and boosters alternate in the same way. Equal seeds give equal
+    draws."""
+    group = ["run_id", "experiment", "target", "half", "budget"]
+    numeric = [p for p in PARAMS if p != "booster"]
+    ranges = best.join(F.broadcast(grid_normalize(param_grid)), "set_index").groupBy(*group).agg(  # grid size
+        F.array_sort(F.collect_set("booster")).alias("_boosters"),
+        *[f(p).alias(f"{side}_{p}") for p in numeric for side, f in (("low", F.min), ("high", F.max))])
+    slots = ranges.select("*", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("trial"))
+
+    def draw(name: str) -> F.Column:
+        """A number in [0, 1) from a stratum of its own; a group has ``n`` rows to order."""
+        key = F.xxhash64(F.lit(seed), F.lit(name), *group, "trial")
+        stratum = F.row_number().over(Window.partitionBy(*group).orderBy(key, "trial")) - 1
+        return (stratum + F.pmod(F.xxhash64(key), F.lit(1 << 30)) / float(1 << 30)) / n
+
+    def value(name: str) -> F.Column:
+        low, high = F.col(f"low_{name}"), F.col(f"high_{name}")
+        if name in ("max_depth", "n_estimators"):
+            return F.least(low + F.floor(draw(name) * (high - low + 1)), high).cast("int").alias(name)
+        return (low + draw(name) * (high - low)).alias(name)
+
+    booster = F.element_at("_boosters", F.floor(draw("booster") * F.size("_boosters")).cast("int") + 1)
+    return slots.select(*group, "trial", booster.alias("booster"), *[value(p) for p in numeric])

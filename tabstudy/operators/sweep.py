@@ -1,5 +1,4 @@
-"""Cross-validated configuration sweeps, permutation importance and
-predictor budgets, trained with Spark ML.
+"""Cross-validated configuration sweeps trained with Spark ML.
 
 A sweep cell is (configuration, target[, half][, budget]); its four fold fits
 are distributed Spark ML jobs, and several cells are submitted at once from a
@@ -23,12 +22,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstudy.functions.ordering import positions
 from tabstudy.operators.metrics import _auc_from_counts
-from tabstudy.plans.ingest import SCORE_COLUMNS, filesystem, append_batches
+from tabstudy.plans.ingest import SCORE_COLUMNS, append_batch, read_batches
 from tabstudy.sources.schemas import FOLD_SCORES
 
 FEATURES = "features"
@@ -40,18 +38,6 @@ PARAM_COLUMNS = ("booster", "subsample", "max_depth", "min_child_weight", "colsa
 DEFAULT_CONFIG = {"booster": "gbtree", "subsample": 1.0, "max_depth": 6, "min_child_weight": 1.0,
                   "colsample_bytree": 1.0, "colsample_bylevel": 1.0, "n_estimators": 100, "learning_rate": 0.3}
 
-# The guided search's space: (low, high) for numbers, a tuple of choices otherwise.
-SEARCH_SPACE = {
-    "booster": ("gbtree", "gblinear"),
-    "subsample": (0.5, 1.0),
-    "max_depth": (6, 15),
-    "min_child_weight": (1.0, 8.0),
-    "colsample_bytree": (0.2, 1.0),
-    "colsample_bylevel": (0.2, 1.0),
-    "n_estimators": (1, 1000),
-    "learning_rate": (0.03, 1.0),
-}
-
 
 def mean_impute(data: DataFrame, predictors: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Replace missing predictor values (NULL or NaN) by the column mean.
@@ -81,18 +67,21 @@ def assemble(data: DataFrame, predictors: Sequence[str], impute: bool = True) ->
 
 
 def learner(config: dict, label: str, seed: int = 1):
-    """A Spark ML estimator for one configuration."""
+    """A Spark ML estimator for one configuration.
+
+    The linear booster has rounds only. Spark ML refuses values outside its own
+    ranges (a step above 1, a depth above 30), and fractions of a row as minimum
+    node weight are refused here."""
     if str(config["booster"]).strip("' ") == "gblinear":
-        return LogisticRegression(featuresCol=FEATURES, labelCol=label, maxIter=max(1, int(config["n_estimators"])))
-    colsample = float(config["colsample_bytree"]) * float(config["colsample_bylevel"])
+        return LogisticRegression(featuresCol=FEATURES, labelCol=label, maxIter=int(config["n_estimators"]))
+    weight = float(config["min_child_weight"])
+    if weight < 1:
+        raise ValueError(f"min_child_weight {weight} is less than one row")
     return GBTClassifier(
         featuresCol=FEATURES, labelCol=label, seed=seed,
-        maxIter=max(1, int(config["n_estimators"])),
-        stepSize=min(1.0, max(1e-6, float(config["learning_rate"]))),
-        maxDepth=max(1, min(30, int(config["max_depth"]))),
-        subsamplingRate=min(1.0, max(1e-6, float(config["subsample"]))),
-        minInstancesPerNode=max(1, int(round(float(config["min_child_weight"])))),
-        featureSubsetStrategy=str(min(1.0, max(1e-6, colsample))),
+        maxIter=int(config["n_estimators"]), stepSize=float(config["learning_rate"]), maxDepth=int(config["max_depth"]),
+        subsamplingRate=float(config["subsample"]), minInstancesPerNode=round(weight),
+        featureSubsetStrategy=str(float(config["colsample_bytree"]) * float(config["colsample_bylevel"])),
     )
 
 
@@ -120,10 +109,10 @@ def cell_scores(data: DataFrame, folds: DataFrame, target: str, config: dict, id
 
 def finished_cells(path: str, spark: SparkSession, run_id: int, experiment: str, k: int = 4) -> set[tuple]:
     """(set_index, target, half, budget) cells of a run with all folds stored."""
-    fs, jpath, _ = filesystem(spark, path)
-    if not fs.exists(jpath):
+    appended = read_batches(spark, path)
+    if appended is None:
         return set()
-    stored = spark.read.parquet(path).where((F.col("run_id") == run_id) & (F.col("experiment") == experiment))
+    stored = appended.where((F.col("run_id") == run_id) & (F.col("experiment") == experiment))
     done = stored.groupBy("set_index", "target", "half", "budget").agg(
         F.count_distinct("cv").alias("n")).where(F.col("n") >= k).collect()
     return {(r.set_index, r.target, r.half, r.budget) for r in done}
@@ -152,7 +141,8 @@ def cv_sweep(spark: SparkSession, data: DataFrame, folds: DataFrame, configs: Da
             "cv", F.round("auc", 6).alias("auc"),
         ).select(*SCORE_COLUMNS)
         if out_path:
-            append_batches(rows, out_path)
+            name = f"{run_id}-{experiment}-{config['set_index']}-{target}-{half}-{budget}"
+            append_batch(rows, out_path, name)
             return None
         return rows
 
@@ -168,90 +158,3 @@ def cv_sweep(spark: SparkSession, data: DataFrame, folds: DataFrame, configs: Da
     for r in out[1:]:
         merged = merged.unionByName(r)
     return merged
-
-
-def sample_search_space(spark: SparkSession, n: int, seed: int = 1, space: dict = SEARCH_SPACE) -> DataFrame:
-    """``n`` configurations drawn uniformly from the search space with
-    seeded hashes of the row number (the same seed gives the same draws)."""
-    def uniform(name: str) -> F.Column:
-        h = F.xxhash64(F.lit(seed), F.lit(name), F.col("id"))
-        return (F.pmod(h, F.lit(1 << 30)) / float(1 << 30))
-
-    cols = [F.col("id").cast("int").alias("set_index")]
-    for name, rng in space.items():
-        u = uniform(name)
-        if isinstance(rng[0], str):
-            cols.append(F.element_at(F.array(*[F.lit(x) for x in rng]), (u * len(rng)).cast("int") + 1).alias(name))
-        elif isinstance(rng[0], int) and isinstance(rng[1], int):
-            cols.append((F.lit(rng[0]) + F.floor(u * (rng[1] - rng[0] + 1))).cast("int").alias(name))
-        else:
-            cols.append((F.lit(rng[0]) + u * (rng[1] - rng[0])).alias(name))
-    return spark.range(n).select(*cols)
-
-
-def permutation_importance(model, data: DataFrame, predictors: Sequence[str], target: str, repetitions: int = 10,
-                           seed: int = 1, id_col: str = "subject_id") -> DataFrame:
-    """AUC lost when one predictor's values are shuffled among the rows,
-    averaged over repetitions (mean and sample standard deviation).
-
-    A shuffle pairs the rows' positions in id order with their positions in
-    a seeded hash order of (predictor, repetition); the replacement value is
-    fetched with an equi-join on (predictor, position). All replicas are
-    scored by one ``model.transform`` and one grouped AUC."""
-    base = positions(data.select(id_col, *predictors, target), [], [id_col], name="_pos")
-    values = base.select("_pos", F.inline(F.array(*[
-        F.struct(F.lit(i).alias("_p"), F.col(p).cast("double").alias("_val")) for i, p in enumerate(predictors)])))
-    reps = F.array(*[F.lit(r) for r in range(1, repetitions + 1)])
-    slots = (base.select(id_col, "_pos", F.explode(F.array(*[F.lit(i) for i in range(len(predictors))])).alias("_p"))
-             .select(id_col, "_pos", "_p", F.explode(reps).alias("_rep")))
-    slots = slots.withColumn("_h", F.xxhash64(F.lit(seed), F.col("_p"), F.col("_rep"), F.col(id_col)))
-    slots = positions(slots, ["_p", "_rep"], ["_h", id_col], name="_q")
-    fetched = slots.join(values.withColumnRenamed("_pos", "_q"), on=["_p", "_q"]).select(id_col, "_p", "_rep", "_val")
-    replicas = base.join(fetched, on=id_col).select(
-        "_p", "_rep", F.col(target).cast("boolean").alias("label"),
-        *[F.when(F.col("_p") == i, F.col("_val")).otherwise(F.col(p).cast("double")).alias(p)
-          for i, p in enumerate(predictors)])
-    original = base.select(F.lit(-1).alias("_p"), F.lit(0).alias("_rep"), F.col(target).cast("boolean").alias("label"),
-                           *[F.col(p).cast("double").alias(p) for p in predictors])
-    scored = _positive_score(model.transform(
-        VectorAssembler(inputCols=list(predictors), outputCol=FEATURES).transform(replicas.unionByName(original))))
-    auc = _auc_from_counts(scored.select("_p", "_rep", F.col("_score").alias("v"), "label"), ["_p", "_rep"], ["label"], 4)
-    full = auc.where(F.col("_p") == -1).select(F.col("auc").alias("_full"))
-    loss = auc.where(F.col("_p") >= 0).withColumn("_k", F.lit(0)).join(full.withColumn("_k", F.lit(0)), on="_k")
-    names = F.array(*[F.lit(p) for p in predictors])
-    per = loss.select(F.element_at(names, F.col("_p") + 1).alias("predictor"), "_rep",
-                      (F.col("_full") - F.col("auc")).alias("drop"))
-    return per.groupBy("predictor").agg(F.avg("drop").alias("mean_drop"), F.stddev_samp("drop").alias("std_drop"),
-                                        F.count(F.lit(1)).alias("repetitions")).withColumn("target", F.lit(target))
-
-
-def feature_budget(importance: DataFrame, budgets: Sequence[int] = (10, 20, 50, 100)) -> DataFrame:
-    """For every (target, half) and budget, the ``budget`` predictors with
-    the largest mean importance (ties by name), with their rank."""
-    w = Window.partitionBy("target", "half").orderBy(F.col("mean_drop").desc_nulls_last(), F.col("predictor"))
-    ranked = importance.withColumn("rank", F.row_number().over(w))
-    grid = F.explode(F.array(*[F.lit(b) for b in budgets])).alias("budget")
-    return ranked.select("*", grid).where(F.col("rank") <= F.col("budget")).select(
-        "budget", "target", "half", "rank", "predictor", "mean_drop")
-
-
-def budget_tables(features: DataFrame, halves: DataFrame, selection: DataFrame, targets: Sequence[str],
-                  id_col: str = "subject_id") -> DataFrame:
-    """Long per-budget tables (budget, target, half, subject, predictor,
-    value, label) of the selected predictors, ready to be written
-    partitioned by budget, target and half."""
-    rows = features.join(halves.select(id_col, "half"), on=id_col)
-    selected = sorted({r.predictor for r in selection.select("predictor").distinct().collect()})
-    values = rows.select(id_col, "half", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("predictor"), F.col(c).cast("double").alias("value")) for c in selected])))
-    labels = rows.select(id_col, F.inline(F.array(*[
-        F.struct(F.lit(t).alias("target"), F.col(t).alias("label")) for t in targets])))
-    picked = values.join(selection.select("budget", "target", "half", "predictor"), on=["half", "predictor"])
-    return picked.join(labels, on=[id_col, "target"]).select(
-        "budget", "target", "half", id_col, "predictor", "value", "label")
-
-
-def write_budget_tables(tables: DataFrame, path: str) -> None:
-    """One folder per budget, target and half; written once."""
-    (tables.hint("rebalance", "budget", "target", "half").write.mode("errorifexists")
-     .partitionBy("budget", "target", "half").parquet(path))

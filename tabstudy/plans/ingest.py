@@ -1,22 +1,24 @@
 """Loading raw appended tables: validation, quarantine, exact-repeat removal
 and partitioned storage.
 
-Every loader returns ``(clean, quarantine)`` DataFrames; ``store`` writes
-them. Writes go through a new folder per version and a pointer file that is
-replaced last, so a reader never sees half of a version, and a failed job
-leaves the previous version current.
+Every loader returns ``(clean, quarantine)`` DataFrames; ``store_events`` and
+``store_scores`` write them as partitioned Parquet folders. Later batches replace
+the partitions they touch: Spark writes these to a staging folder and swaps them in
+when the whole job has succeeded, so a failed merge leaves the table as it was.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstudy.functions.exprs import nan_to_null
 from tabstudy.functions.rules import BUDGETS, TARGETS
+from tabstudy.session import stored
+from tabstudy.sources.schemas import FOLD_SCORES
 from tabstudy.sources.tables import Tables
 
 SCORE_KEYS = ("run_id", "experiment", "set_index", "target", "half", "budget", "cv")
@@ -29,6 +31,8 @@ EVENT_COLUMNS = ("source", "subject_id", "hadm_id", "itemid", "charttime", "stor
 # A measurement stored more than this long after it was charted is late.
 LATE_AFTER_HOURS = 24
 
+SCORE_PARTITIONS = ("experiment", "target", "half")
+
 
 def _distinct_with_copies(df: DataFrame) -> DataFrame:
     """One row per distinct full row, with how many times it occurs."""
@@ -100,79 +104,67 @@ def score_merge(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFra
     return kept.select(*SCORE_COLUMNS).unionByName(clean.select(*SCORE_COLUMNS)), quarantine
 
 
-# --- versioned storage -------------------------------------------------------
-
-_POINTER = "_CURRENT-"
-
-
-def filesystem(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
-
-
-def publish(spark: SparkSession, df: DataFrame, root: str, partition_by: Sequence[str] = (),
-            fmt: str = "parquet", quarantine: DataFrame | None = None) -> str:
-    """Write ``df`` as a new version under ``root`` and then make it current.
-
-    Every version gets an empty pointer file of its own, whose name holds a
-    rising number and the version. Creating a file is atomic and nothing is
-    deleted, so readers find a complete version at any time. ``quarantine`` is
-    written beside the version before it becomes current. Returns the version
-    folder."""
-    name = f"v-{uuid.uuid4().hex}"
-    version = f"{root.rstrip('/')}/{name}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.format(fmt).save(version)
-    if quarantine is not None:
-        quarantine.write.mode("errorifexists").parquet(f"{version}-quarantine")
-    fs, _, jvm = filesystem(spark, root)
-    number = int(max(_pointers(spark, root), default=f"{_POINTER}0-").split("-")[1]) + 1
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{_POINTER}{number:012d}-{name}"), False).close()
-    return version
-
+# --- storage -------------------------------------------------------------------
 
-def _pointers(spark: SparkSession, root: str) -> list[str]:
-    fs, path, _ = filesystem(spark, root)
-    names = [status.getPath().getName() for status in fs.listStatus(path)]
-    return [name for name in names if name.startswith(_POINTER)]
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write ``rows`` over the partitions that they belong to; all others stay as they are."""
+    (rows.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
 
 
-def current_version(spark: SparkSession, root: str) -> str:
-    """Folder of the version published last."""
-    return f"{root.rstrip('/')}/{max(_pointers(spark, root)).split('-', 2)[2]}"
-
-
-def read_current(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame:
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(current_version(spark, root))
-
-
-def store_events(spark: SparkSession, clean: DataFrame, quarantine: DataFrame, root: str) -> str:
+def store_events(clean: DataFrame, quarantine: DataFrame, root: str) -> None:
     """Store events partitioned by source and item. The REBALANCE hint lets
     adaptive execution split a hot item over several writers and merge small
     items, so no single task writes a large item alone and small items do not
     end up as many tiny files."""
-    balanced = clean.hint("rebalance", "source", "itemid")
-    version = publish(spark, balanced, f"{root.rstrip('/')}/events", ("source", "itemid"),
-                      quarantine=quarantine)
-    return version
+    clean.hint("rebalance", "source", "itemid").write.partitionBy("source", "itemid").parquet(f"{root}/events")
+    quarantine.write.parquet(f"{root}/quarantine")
 
 
-def store_scores(spark: SparkSession, clean: DataFrame, quarantine: DataFrame, root: str) -> str:
+def store_scores(clean: DataFrame, quarantine: DataFrame, root: str) -> None:
     """Store cleaned scores partitioned by experiment, target and half."""
-    version = publish(spark, clean.hint("rebalance", "experiment", "target", "half"), f"{root.rstrip('/')}/scores",
-                      ("experiment", "target", "half"), quarantine=quarantine)
-    return version
-
-
-def append_batches(finished: DataFrame, root: str) -> None:
-    """Append newly finished sweep batches; earlier files are never rewritten.
-
-    Each call writes a folder of its own: parallel appends to one folder would
-    delete each other's temporary files."""
-    finished.write.parquet(f"{root.rstrip('/')}/batch={uuid.uuid4().hex}")
+    clean.hint("rebalance", *SCORE_PARTITIONS).write.partitionBy(*SCORE_PARTITIONS).parquet(f"{root}/scores")
+    quarantine.write.parquet(f"{root}/quarantine")
+
+
+def read_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned scores stored under ``root``."""
+    return spark.read.schema(FOLD_SCORES).parquet(f"{root}/scores").select(*SCORE_COLUMNS)
+
+
+def merge_scores(spark: SparkSession, root: str, batch: DataFrame) -> None:
+    """Upsert a batch of raw rows into the scores under ``root``, and add its invalid rows to the quarantine.
+
+    Only the experiments, targets and halves in the batch are read and written."""
+    touched = score_ingest(batch)[0].select(*[F.col(c).alias(f"_t_{c}") for c in SCORE_PARTITIONS]).distinct()
+    table = read_scores(spark, root)
+    same = [table[c].eqNullSafe(touched[f"_t_{c}"]) for c in SCORE_PARTITIONS]
+    merged, quarantine = score_merge(table.join(F.broadcast(touched), same, "left_semi"), batch)  # targets x halves
+    replace_partitions(stored(merged, "merged-scores"), f"{root}/scores", SCORE_PARTITIONS)
+    quarantine.write.mode("append").parquet(f"{root}/quarantine")
+
+
+def append_batch(finished: DataFrame, path: str, batch: str) -> None:
+    """Append newly finished folds of a sweep; files of other batches are never touched.
+
+    Folds that another batch has stored before are left out. ``batch`` names this
+    append: repeating it, after a failure or by mistake, writes the same rows again
+    in place of the first ones. Batches have folders of their own, so several may be
+    appended at once."""
+    spark = finished.sparkSession
+    rows = finished.select(*SCORE_COLUMNS).dropDuplicates(list(SCORE_KEYS))
+    before = read_batches(spark, path)
+    if before is not None:
+        keys = before.where(F.col("batch") != batch).select(*[F.col(k).alias(f"_b_{k}") for k in SCORE_KEYS])
+        rows = rows.join(keys, [rows[k].eqNullSafe(keys[f"_b_{k}"]) for k in SCORE_KEYS], "left_anti")
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """All appended folds and the name of their batch; None before the first append."""
+    try:
+        return spark.read.schema(f"{FOLD_SCORES.toDDL()}, batch string").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -1,9 +1,8 @@
 """Incremental maintenance of the per-patient staging table.
 
-The stored table is a stack of layers. A merge adds one layer that holds only the
-subjects mentioned by new source rows, and readers take each subject's row from
-the newest layer. No file is ever rewritten, and a layer counts only once its
-write has finished, so a failed merge leaves the table as it was.
+The stored table is partitioned by a hash of the subject. A merge computes new rows
+for the subjects mentioned by new source rows and replaces the partitions that hold
+them; the other subjects' rows there are copied unchanged.
 
 Event rows only add to the counts and flags of a first admission. Old source
 rows are therefore read again only for subjects with new patient or admission
@@ -17,37 +16,27 @@ from pyspark.sql import functions as F
 
 from tabstudy.functions.rules import COUNTED_TABLES, DIAGNOSIS_RULES
 from tabstudy.operators.cohort import STAGING_COLUMNS, admission_event_summary, cohort_staging
-from tabstudy.plans.ingest import filesystem
+from tabstudy.plans.ingest import replace_partitions
 from tabstudy.session import stored
 from tabstudy.sources.tables import Tables
 
 SOURCE_TABLES = ("patients", "admissions", "chartevents", "outputevents", "labevents", "microbiologyevents",
                  "diagnoses_icd")
-LAYER = "layer"
+PARTS = 64
 
 
-def finished_layers(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the layers whose write has finished, oldest first."""
-    fs, root, jvm = filesystem(spark, path)
-    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
-    numbers = sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{LAYER}="))
-    return [n for n in numbers if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{LAYER}={n}/_SUCCESS"))]
+def _with_part(rows: DataFrame) -> DataFrame:
+    return rows.select(*STAGING_COLUMNS, F.pmod(F.xxhash64("subject_id"), F.lit(PARTS)).cast("int").alias("part"))
 
 
 def write_staging(staged: DataFrame, path: str) -> None:
-    """Store a whole staging table as the first layer of a new folder. Applied to
-    ``read_staging``, this also packs a table of many layers into one."""
-    staged.select(*STAGING_COLUMNS).write.mode("errorifexists").parquet(f"{path}/{LAYER}=0")
+    """Store a whole staging table."""
+    _with_part(staged).hint("rebalance", "part").write.partitionBy("part").parquet(path)
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
-    """The staging table: each subject's row from the newest layer that has one."""
-    folders = [f"{path}/{LAYER}={n}" for n in finished_layers(spark, path)]
-    rows = spark.read.option("basePath", path).parquet(*folders)
-    if len(folders) == 1:
-        return rows.select(*STAGING_COLUMNS)
-    newest = F.max_by(F.struct(*STAGING_COLUMNS), LAYER).alias("_row")
-    return rows.groupBy("subject_id").agg(newest).select("_row.*")
+    """The staging table: one row per subject."""
+    return spark.read.parquet(path).select(*STAGING_COLUMNS)
 
 
 def _subjects(tables: list[DataFrame]) -> DataFrame:
@@ -84,13 +73,14 @@ def grown_rows(staged: DataFrame, new: Tables, subjects: DataFrame) -> DataFrame
 def staging_merge(spark: SparkSession, path: str, old: Tables, new_rows: dict[str, DataFrame]) -> DataFrame:
     """Merge new source rows into the staging table at ``path`` and return it read back.
 
-    ``old`` holds the source rows that the stored table was built from. One merge
-    may run at a time: a second one fails, as both would write the same layer."""
+    ``old`` holds the source rows that the stored table was built from."""
     new = old
     for name in SOURCE_TABLES:
         new = new.with_table(name, new_rows.get(name, old.get(name).where(F.lit(False))))
     subjects = stored(_subjects([new.patients, new.admissions]), "subjects")
-    changed = rebuilt_rows(old, new, subjects).unionByName(grown_rows(read_staging(spark, path), new, subjects))
-    layer = finished_layers(spark, path)[-1] + 1
-    changed.write.mode("errorifexists").parquet(f"{path}/{LAYER}={layer}")
+    table = spark.read.parquet(path)
+    changed = stored(_with_part(rebuilt_rows(old, new, subjects).unionByName(grown_rows(table, new, subjects))), "changed")
+    touched = F.broadcast(changed.select("part").distinct())  # at most ``PARTS`` rows
+    kept = table.join(touched, "part", "left_semi").join(changed, "subject_id", "left_anti")
+    replace_partitions(stored(kept.unionByName(changed), "merged-staging"), path, ["part"])
     return read_staging(spark, path)

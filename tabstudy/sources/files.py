@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabstudy.plans.ingest import filesystem
-
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Header CSV with a declared schema; an empty cell is missing and
@@ -23,8 +21,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def ensure_absent(spark: SparkSession, path: str) -> None:
     """Stop before any work when the output already exists."""
-    fs, jpath, _ = filesystem(spark, path)
-    if fs.exists(jpath):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target):
         raise FileExistsError(f"output already exists: {path}")
 
 

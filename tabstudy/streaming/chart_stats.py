@@ -65,9 +65,10 @@ def current_chart_stats(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def run_to_completion(spark: SparkSession, source_dir: str, checkpoint: str, output: str) -> DataFrame:
+def run_to_completion(spark: SparkSession, source_dir: str, checkpoint: str, output: str,
+                      files_per_trigger: int = 1) -> DataFrame:
     """Process every file available now, stop, and return the result."""
-    query = start_chart_stats(spark, source_dir, checkpoint, output)
+    query = start_chart_stats(spark, source_dir, checkpoint, output, files_per_trigger)
     try:
         query.processAllAvailable()
     finally:

@@ -1,31 +1,10 @@
-"""Edge cases of publishing, appending, AUC and rank correlation, with results worked out by hand."""
-
-from concurrent.futures import ThreadPoolExecutor
+"""Edge cases of AUC and rank correlation, with results worked out by hand."""
 
 from tabstudy.operators.metrics import feature_target_auc
 from tabstudy.operators.scores import rank_correlation
-from tabstudy.plans.ingest import append_batches, publish, read_current
 from tabstudy.sources.schemas import FOLD_SCORES
 
 
-def test_readers_always_find_a_version(spark, scratch):
-    root = f"{scratch}/table"
-    publish(spark, spark.range(1), root)
-    with ThreadPoolExecutor(2) as pool:
-        writing = pool.submit(lambda: [publish(spark, spark.range(n), root) for n in range(2, 8)])
-        seen = []
-        while not writing.done():
-            seen.append(read_current(spark, root).count())
-    assert seen == sorted(seen) and read_current(spark, root).count() == 7
-
-
-def test_parallel_appends_keep_every_row(spark, scratch):
-    sizes = [400_000 if i % 10 == 0 else 10 for i in range(24)]
-    with ThreadPoolExecutor(4) as pool:
-        list(pool.map(lambda n: append_batches(spark.range(n), f"{scratch}/scores"), sizes))
-    assert spark.read.parquet(f"{scratch}/scores").count() == sum(sizes)
-
-
 def test_empty_predictor_keeps_its_row(spark):
     rows = [(i, float(i), None if i < 4 else 1.0, i % 4 > 1) for i in range(8)]
     features = spark.createDataFrame(rows, "subject_id long, a double, b double, t boolean")

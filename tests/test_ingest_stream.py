@@ -1,14 +1,15 @@
 import os
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tabstudy.operators.cohort import STAGING_COLUMNS, cohort_staging
 from tabstudy.plans import ingest, staging
-from tabstudy.sources.schemas import FOLD_SCORES
 from tabstudy.sources.tables import Tables, read_table
 from tabstudy.streaming import chart_stats
-from tests.fixtures import hospital, table
+from tests.fixtures import hospital, table, tables
 from tests.oracle import assert_same
 from tests.test_scores import _fold
 
@@ -41,24 +42,54 @@ def test_score_merge_replaces_and_rejects_conflicts(spark):
         ingest.score_merge(stored, conflicting)
 
 
-def test_publish_switches_versions(spark, scratch):
-    root = os.path.join(scratch, "t")
-    ingest.publish(spark, spark.range(3).toDF("x"), root)
-    first = ingest.current_version(spark, root)
-    ingest.publish(spark, spark.range(5).toDF("x"), root)
-    assert ingest.current_version(spark, root) != first
-    assert ingest.read_current(spark, root).count() == 5
-    assert spark.read.parquet(first).count() == 3  # the earlier version stays readable
+def test_merge_touches_its_partitions_only(spark, scratch):
+    clean, bad = ingest.score_ingest(table(spark, "fold_scores", [
+        _fold(1, "experiment_1", 0, "diabetes_diagnosed", 1, 0.5), _fold(1, "experiment_1", 0, "heart_diagnosed", 1, 0.6),
+        _fold(1, "experiment_2", 0, "heart_diagnosed", 1, 0.7, half=1)]))
+    ingest.store_scores(clean, bad, scratch)
+    before = {p: p.stat().st_mtime_ns for p in Path(scratch, "scores").rglob("*.parquet")}
+    ingest.merge_scores(spark, scratch, table(spark, "fold_scores", [
+        _fold(1, "experiment_1", 0, "diabetes_diagnosed", 1, 0.9), _fold(1, "experiment_1", 3, "diabetes_diagnosed", 1, 0.4),
+        _fold(1, "experiment_1", 3, "diabetes_diagnosed", 9, 0.4)]))
+    got = {(r.experiment, r.target, r.half, r.set_index): r.auc for r in ingest.read_scores(spark, scratch).collect()}
+    assert got == {("experiment_1", "diabetes_diagnosed", None, 0): 0.9, ("experiment_1", "diabetes_diagnosed", None, 3): 0.4,
+                   ("experiment_1", "heart_diagnosed", None, 0): 0.6, ("experiment_2", "heart_diagnosed", 1, 0): 0.7}
+    after = {p: p.stat().st_mtime_ns for p in Path(scratch, "scores").rglob("*.parquet")}
+    assert sum(before.get(p) == t for p, t in after.items()) == 2
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
+
+
+def test_appended_batches_repeat_without_harm(spark, scratch):
+    path = os.path.join(scratch, "sweep")
+    assert ingest.read_batches(spark, path) is None
+    first = [_fold(1, "experiment_1", 0, "diabetes_diagnosed", cv, 0.5) for cv in (1, 2, 3, 4)]
+    second = [*first[:1], _fold(1, "experiment_1", 1, "diabetes_diagnosed", 1, 0.7)]
+    ingest.append_batch(table(spark, "fold_scores", first), path, "a")
+    for _ in range(2):
+        ingest.append_batch(table(spark, "fold_scores", second), path, "b")
+    got = sorted((r.batch, r.set_index, r.cv) for r in ingest.read_batches(spark, path).collect())
+    assert got == [("a", 0, 1), ("a", 0, 2), ("a", 0, 3), ("a", 0, 4), ("b", 1, 1)]
+
+
+def test_events_without_a_key_are_set_aside(spark):
+    """Rows without subject, item or chart time go to the quarantine; repeated rows count as copies."""
+    t0 = datetime(2150, 1, 1)
+    row = {"subject_id": 1, "hadm_id": 1, "itemid": 7, "charttime": t0, "storetime": t0, "valuenum": 5.0}
+    late = row | {"storetime": t0 + timedelta(hours=25)}
+    broken = [row | {"subject_id": None}, row | {"itemid": None}, row | {"charttime": None}]
+    clean, bad = ingest.event_ingest(tables(spark, chartevents=[row, row, late, *broken]))
+    assert sorted((r.late, r.n_copies) for r in clean.collect()) == [(False, 2), (True, 1)]
+    assert bad.count() == 3
 
 
 def test_stored_scores_round_trip(spark, data_root, scratch):
     raw = read_table(spark, os.path.join(data_root, "sf0.01"), "fold_scores")
     clean, bad = ingest.score_ingest(raw)
-    ingest.store_scores(spark, clean, bad, scratch)
-    back = ingest.read_current(spark, os.path.join(scratch, "scores"), FOLD_SCORES).select(*ingest.SCORE_COLUMNS)
+    ingest.store_scores(clean, bad, scratch)
+    back = ingest.read_scores(spark, scratch)
     keys = list(ingest.SCORE_KEYS)
     assert_same(back.toPandas(), clean.toPandas(), keys)
-    assert {p.split("=")[0] for p in os.listdir(ingest.current_version(spark, os.path.join(scratch, "scores")))
+    assert {p.split("=")[0] for p in os.listdir(os.path.join(scratch, "scores"))
             if "=" in p} == {"experiment"}
 
 
@@ -73,29 +104,24 @@ def test_staging_merge_equals_full_rebuild(spark, data_root, scratch):
         old, new[name] = old.with_table(name, df.where(~arriving)), df.where(arriving)
     path = os.path.join(scratch, "staging")
     staging.write_staging(cohort_staging(old), path)
-    first = os.path.join(path, "layer=0")
-    before = {name: os.stat(os.path.join(first, name)).st_mtime_ns for name in os.listdir(first)}
     merged = staging.staging_merge(spark, path, old, new).toPandas()
     assert_same(merged[list(STAGING_COLUMNS)], cohort_staging(whole).toPandas(), ["subject_id"])
-    assert before == {name: os.stat(os.path.join(first, name)).st_mtime_ns for name in os.listdir(first)}
 
 
-def test_staging_merge_writes_touched_subjects_only(spark, scratch):
-    """New events of subject 3's first admission change that row alone; an
-    unfinished layer is ignored."""
+def test_staging_merge_writes_touched_partitions_only(spark, scratch):
+    """New events of subject 3's first admission change that row alone."""
     old = hospital(spark)
     path = os.path.join(scratch, "staging")
     staging.write_staging(cohort_staging(old), path)
     stay = old.admissions.where("subject_id = 3").orderBy("admittime", "hadm_id").first()
     new = {"diagnoses_icd": table(spark, "diagnoses_icd", [
         {"subject_id": 3, "hadm_id": stay.hadm_id, "seq_num": 90, "icd_code": "F10", "icd_version": 10}])}
+    times = {d: os.stat(os.path.join(path, d)).st_mtime_ns for d in os.listdir(path) if d.startswith("part=")}
     was = {r.subject_id: r for r in staging.read_staging(spark, path).collect()}
     now = {r.subject_id: r for r in staging.staging_merge(spark, path, old, new).collect()}
-    assert [r.subject_id for r in spark.read.parquet(os.path.join(path, "layer=1")).collect()] == [3]
+    assert sum(os.stat(os.path.join(path, d)).st_mtime_ns != t for d, t in times.items()) == 1
     assert now[3].alcohol_diagnosed and now[3].diagnoses_count == was[3].diagnoses_count + 1
     assert {k: r for k, r in now.items() if k != 3} == {k: r for k, r in was.items() if k != 3}
-    os.makedirs(os.path.join(path, "layer=2"))
-    assert staging.finished_layers(spark, path) == [0, 1]
 
 
 def test_stream_restart_does_not_double_count(spark, data_root, scratch):

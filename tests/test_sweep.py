@@ -1,6 +1,6 @@
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
 from tabstudy.operators import cohort, features, splits, sweep
 from tabstudy.sources.tables import Tables
@@ -36,20 +36,13 @@ def test_sweep_rows_and_resume(spark, data_root, scratch):
     assert len(again) == len(first)  # finished cells are not run again
 
 
-def test_permutation_importance_and_budget(spark, data_root):
-    data, cols, folds = _prepared(spark, data_root)
-    preds = ["age", "gender", "min_220045"]
-    small, _ = sweep.assemble(data.drop("features"), preds)
-    model = sweep.learner(CONFIGS[1], "_label").fit(small.withColumn("_label", F.col("hypertensive_diagnosed").cast("double")))
-    imp = sweep.permutation_importance(model, small, preds, "hypertensive_diagnosed", repetitions=2).toPandas()
-    assert sorted(imp["predictor"]) == sorted(preds) and (imp["repetitions"] == 2).all()
-    ranked = sweep.feature_budget(spark.createDataFrame(imp.assign(half=1)), budgets=[1, 2]).toPandas()
-    assert sorted(ranked.groupby("budget").size().tolist()) == [1, 2]
-
-
-def test_search_space_sampling_is_seeded(spark):
-    a = sweep.sample_search_space(spark, 100, seed=1).toPandas()
-    b = sweep.sample_search_space(spark, 100, seed=1).toPandas()
-    assert a.equals(b) and len(a) == 100
-    assert a["max_depth"].between(6, 15).all() and a["learning_rate"].between(0.03, 1).all()
-    assert set(a["booster"]) <= {"gbtree", "gblinear"}
+def test_mean_imputation(spark):
+    """Missing values get the mean; a column without values is left out."""
+    data = spark.createDataFrame([(1.0, None, None), (float("nan"), 4.0, None), (3.0, None, None)], "a double, b double, c double")
+    filled, kept = sweep.mean_impute(data, ["a", "b", "c"])
+    assert kept == ["a", "b"] and [tuple(r)[:2] for r in filled.collect()] == [(1.0, 4.0), (2.0, 4.0), (3.0, 4.0)]
+
+
+def test_learner_refuses_what_it_cannot_take():
+    with pytest.raises(ValueError):
+        sweep.learner(CONFIGS[0] | {"min_child_weight": 0.2}, "y")
