@@ -46,10 +46,11 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T.copy().view(np.uint64)[:, 0]
 
 
-def range_bounds(hashes: np.ndarray, ranges: int) -> np.ndarray:
-    """Where each range begins in the sorted hashes, and the end."""
-    starts = np.array([(k << 64) // ranges for k in range(ranges)], dtype=np.uint64)
-    return np.concatenate([np.searchsorted(hashes, starts), [len(hashes)]])
+def range_slices(hashes: np.ndarray, ranges: int) -> dict[int, slice]:
+    """The ranges that occur in sorted hashes, by their high bits, and where."""
+    number = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(number, prepend=-1))
+    return {k: slice(*own) for k, *own in zip(number[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(hashes)])}
 
 
 def questions(chunk: int, hashes: np.ndarray, values: np.ndarray, ranges: int, dropped: int = 0) -> pa.Table:
@@ -57,11 +58,9 @@ def questions(chunk: int, hashes: np.ndarray, values: np.ndarray, ranges: int, d
 
     ``values`` go along; the lowest ``dropped`` bits of the hashes do not.
     """
-    bounds, rows = range_bounds(hashes, ranges), []
     short = hashes >> np.uint64(dropped)
-    for k in np.flatnonzero(np.diff(bounds)).tolist():
-        own = short[bounds[k]:bounds[k + 1]]
-        rows.append((k, chunk, packed(np.diff(own, prepend=np.uint64(0))), packed(values[bounds[k]:bounds[k + 1]])))
+    rows = [(k, chunk, packed(np.diff(short[own], prepend=np.uint64(0))), packed(values[own]))
+            for k, own in range_slices(hashes, ranges).items()]
     return _table(rows, ["range", "chunk", "hashes", "values"], [pa.int32(), pa.int32(), pa.binary(), pa.binary()])
 
 
@@ -83,11 +82,11 @@ def answers(asked: pa.Table, step: int, judge: Callable[[np.ndarray, np.ndarray,
 
 def answered(replies: pa.Table, step: int, hashes: np.ndarray, ranges: int) -> np.ndarray:
     """The answers to a chunk's questions, one boolean per sorted distinct hash."""
-    found, bounds = np.zeros(len(hashes), dtype=bool), range_bounds(hashes, ranges)
+    found, slices = np.zeros(len(hashes), dtype=bool), range_slices(hashes, ranges)
     for key, own, bits in zip(*(replies[c].to_pylist() for c in ("range", "step", "bits"))):
         if own == step:
-            low, high = bounds[key], bounds[key + 1]
-            found[low:high] = np.unpackbits(np.frombuffer(bits, dtype=np.uint8), count=high - low)
+            at = slices[key]
+            found[at] = np.unpackbits(np.frombuffer(bits, dtype=np.uint8), count=at.stop - at.start)
     return found
 
 

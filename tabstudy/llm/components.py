@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tabstudy.session import stored
 
+#: Rows without an id get numbers from here on, so that no other row is named after them.
+UNNAMED = 1 << 62
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest id reachable from each linked id.

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabstudy.llm.components import connected_components
+from tabstudy.llm.components import UNNAMED, connected_components
 from tabstudy.session import stored
 
 #: Most vectors that codebooks and depth are fitted on; wanted vectors per cell; most codes per half.
@@ -149,8 +149,9 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = RE
     links, itself included, and ``kept`` marks the vector with that id. Vectors that
     are null, empty or zero, or hold null or non-finite components, link with
     nothing; vectors of different lengths never link. Repeated rows count as
-    vectors of their own. An empty table gives an empty result; other columns are
-    ignored.
+    vectors of their own. A vector with a null id links like any other, but never names
+    a component; different vectors with one id count as that id's copies of themselves
+    and don't link. An empty table gives an empty result; other columns are ignored.
 
     Equal vectors are compared once. Cells with many vectors are split into blocks.
     """
@@ -161,10 +162,11 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = RE
         F.col(id_column).cast("long").alias("vec_id"), F.when(usable, F.col(vector_column)).alias("vector"),
     ).withColumns({"_a": F.xxhash64("vector"), "_b": F.hash("vector"), "_size": F.coalesce(F.size("vector"), F.lit(0))})
     distinct = stored(rows.where("vector IS NOT NULL").groupBy("_size", "_a", "_b").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "vectors")
+        F.coalesce(F.min("vec_id"), F.lit(UNNAMED) + F.shiftrightunsigned("_a", 2)).alias("id"),
+        F.count("*").alias("copies"), F.first("vector").alias("vector")), "vectors")
     found = None
-    for size, count in distinct.where("id IS NOT NULL").groupBy("_size").count().collect():
-        own = distinct.where((F.col("_size") == size) & F.col("id").isNotNull())
+    for size, count in distinct.groupBy("_size").count().collect():
+        own = distinct.where(F.col("_size") == size)
         part = _links_of(own, count, threshold, recall)
         found = part if found is None else found.unionByName(part)
     marks = rows.select("vec_id", "_size", "_a", "_b", F.col("vector").isNotNull().alias("_usable"))
@@ -177,7 +179,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = RE
     groups = (distinct.drop("vector").join(links, "id", "left").join(roots, F.col("id") == F.col("node"), "left")
               .select("_size", "_a", "_b", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("_links"),
                       F.coalesce("root", "id").alias("_root"), F.lit(True).alias("_usable")))
-    component = F.coalesce("_root", "vec_id")
+    component = F.coalesce(F.when(F.col("_root") < UNNAMED, F.col("_root")), "vec_id")
     return marks.join(groups, ["_size", "_a", "_b", "_usable"], "left").select(
         "vec_id", F.coalesce("_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
         F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))

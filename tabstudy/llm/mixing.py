@@ -112,24 +112,26 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = N
 
 
 def with_probability(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
-    """The documents with columns ``_source``, ``_lang``, ``_topic`` and ``_probability``.
+    """Each document, packed into a column ``document``, with source, lang, topic and probability.
 
     No document is repeated: a source, language or topic with fewer tokens than its
     target is kept whole, and the others share what it leaves.
     """
-    margins = _margins(docs)
-    cells = rake(docs.select(*(column.alias(name) for name, column in margins.items()),
-                             token_count(docs["text"]).alias("tokens"))
+    margins = [column.alias(name) for name, column in _margins(docs).items()]
+    cells = rake(docs.select(*margins, token_count(docs["text"]).alias("tokens"))
                  .groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), targets)
-    keys = cells.select(*(F.col(name).alias(f"_{name}") for name in MARGINS),
-                        F.col("probability").alias("_probability"))
-    return (docs.withColumns({f"_{name}": column for name, column in margins.items()})
-            .join(keys, [f"_{name}" for name in MARGINS], "left").fillna(0.0, ["_probability"]))
+    rows = docs.select(F.struct(*(docs[name] for name in docs.columns)).alias("document"), *margins)
+    return rows.join(cells.select(*MARGINS, "probability"), list(MARGINS), "left").fillna(0.0, ["probability"])
 
 
 def drawn(seed: int = 0) -> Column:
-    """Whether a row with doc_id and ``_probability`` is in the sample; the same in every run."""
-    return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53) < F.col("_probability")
+    """Whether a packed document is in the sample; the same in every run.
+
+    The id decides, or the text where the id is null.
+    """
+    number, text = F.col("document.doc_id"), F.col("document.text")
+    draw = F.when(number.isNull(), F.xxhash64(text, F.lit(seed))).otherwise(F.xxhash64(number, F.lit(seed)))
+    return F.shiftrightunsigned(draw, 11) / float(1 << 53) < F.col("probability")
 
 
 def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, seed: int = 0) -> DataFrame:
@@ -137,15 +139,15 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
 
     Null sources and languages form a class of their own, shown as an empty string.
     Null and blank texts have no tokens to weigh; their probability is that of
-    their cell, or 0 if the whole cell is blank. Repeated rows share one decision.
-    An empty table gives an empty result; other columns are ignored.
+    their cell, or 0 if the whole cell is blank. Rows with equal ids share one decision,
+    and so do equal texts with null ids. An empty table gives an empty result; other
+    columns are ignored.
     """
     return with_probability(docs.select("doc_id", "text", "source", "lang"), targets).select(
-        "doc_id", F.col("_source").alias("source"), F.col("_lang").alias("lang"), F.col("_topic").alias("topic"),
-        token_count(F.col("text")).alias("tokens"), F.col("_probability").alias("probability"),
+        "document.doc_id", *MARGINS, token_count(F.col("document.text")).alias("tokens"), "probability",
         drawn(seed).alias("sampled"))
 
 
 def sample_mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, seed: int = 0) -> DataFrame:
-    """The sampled documents, all their columns kept."""
-    return with_probability(docs, targets).where(drawn(seed)).select(*docs.columns)
+    """The documents that ``mix`` samples, all their columns kept."""
+    return with_probability(docs, targets).where(drawn(seed)).select("document.*")

@@ -18,10 +18,10 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabstudy.llm.components import connected_components, labels_of
+from tabstudy.llm.components import UNNAMED, connected_components, labels_of
 from tabstudy.session import stored
 
 #: Generator polynomial of the binary Golay code of length 23.
@@ -199,25 +199,38 @@ def simhash_groups(docs: DataFrame, words: int = 3, distance: int = 2, id_column
     bits; ``component_id`` is the smallest id reachable by links, itself
     included. ``fingerprint`` has 16 hexadecimal digits. Null and blank texts have
     fingerprint 0 and are linked like any other. Repeated rows are kept. A null id
-    never becomes a component id while its group has another id. An empty table
-    gives an empty result; other columns are ignored.
+    never becomes a component id while its group has another id; a group of null ids
+    alone has a null component id. An empty table gives an empty result; other columns
+    are ignored. Ids from 2^62 on stand for null ones.
     """
-    marked = stored(fingerprints(docs, words, id_column, text_column), "fingerprints")
+    found = _grouped(docs.select(row_key(docs, id_column, text_column).alias("doc_id"), text_column), words, distance, text_column)
+    named = [F.when(F.col(c) < UNNAMED, F.col(c)).alias(c) for c in ("doc_id", "component_id")]
+    return found.select(named[0], F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), named[1])
+
+
+def row_key(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> Column:
+    """The id, or for a null id a number beyond all ids that depends on the text."""
+    return F.coalesce(docs[id_column].cast("long"), F.lit(UNNAMED) + F.shiftrightunsigned(F.xxhash64(docs[text_column]), 2))
+
+
+def _grouped(docs: DataFrame, words: int, distance: int, text_column: str) -> DataFrame:
+    """(doc_id, fingerprint, component_id) of documents without null ids."""
+    marked = stored(fingerprints(docs, words, "doc_id", text_column), "fingerprints")
     distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
-    roots = connected_components(near_links(distinct.where("id IS NOT NULL"), distance))
+    roots = connected_components(near_links(distinct, distance))
     groups = (distinct.join(roots, F.col("id") == F.col("node"), "left")
               .select("fingerprint", F.coalesce("root", "id").alias("component_id")))
-    return marked.join(groups, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
     """The documents without near copies: one row of each group stays, all columns kept.
 
-    The row with the group's smallest ``doc_id`` stays, of repeated rows only one.
-    Rows with a null id stay, as nothing tells them apart.
+    The row with the group's smallest ``doc_id`` stays, of repeated rows only one. A
+    row with a null id stays if its group has no other id. Null and blank texts are one
+    group. An empty table gives an empty result.
     """
-    groups = simhash_groups(docs, words, distance)
-    kept = stored(groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct(), "kept-ids")
-    named = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id", "text"])
-    return named.unionByName(docs.where("doc_id IS NULL"))
+    key = row_key(docs)
+    groups = _grouped(docs.select(key.alias("doc_id"), "text"), words, distance, "text")
+    kept = stored(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept-ids")
+    return docs.join(kept, key == kept["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"])

@@ -30,8 +30,7 @@ class Chunk:
         self.window, self.block = window, (window + 1) // 2
         self.words = np.concatenate([np.zeros(0, np.uint64), *(p[0] for p in parts)])
         self.ends = np.concatenate([[0], *(p[1] for p in parts)]).cumsum().astype(np.int64)
-        ids = table["doc_id"].to_pandas()
-        self.ids = ids.fillna(LAST).to_numpy(dtype=np.int64) if ids.isna().any() else ids.to_numpy(dtype=np.int64)
+        self.ids = table["doc_id"].fill_null(LAST).to_numpy()
 
     def rolling(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Start and document of each window of ``width`` words."""

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tabstudy.llm.chunks import (
-    ANSWER, QUESTION, answered, answers, in_chunks, packed, questions, range_bounds, texts_of, unpacked)
+    ANSWER, QUESTION, answered, answers, in_chunks, packed, questions, range_slices, texts_of, unpacked)
 from tabstudy.llm.text import mixed, rolling_hashes, slabs, span_hashes
 
 TEXTS = "range int, chunk int, leaders binary, windows binary, body binary"
@@ -218,9 +218,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200, id_column: str = "
     def send(table: pa.Table, replies: pa.Table) -> pa.Table:
         chunk, rows = Chunk(table, length), []
         starts, number, leaders, crowded = chunk.runs(replies, ranges)
-        bounds = range_bounds(leaders, ranges)
-        for k in np.flatnonzero(np.diff(bounds)).tolist():
-            own = slice(bounds[k], bounds[k + 1])
+        for k, own in range_slices(leaders, ranges).items():
             body = chunk.data[_spread(starts[own], number[own] + length - 1)]
             rows.append((k, table["chunk"][0].as_py(), packed(leaders[own]), packed(number[own]), body.tobytes()))
         kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 3]
@@ -250,10 +248,10 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200, id_column: str = "
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
         chunk = Chunk(table, length)
         starts, number, leaders, crowded = chunk.runs(replies, ranges)
-        bounds, cover = range_bounds(leaders, ranges), np.zeros(len(chunk.data) + 1, dtype=np.int64)
+        slices, cover = range_slices(leaders, ranges), np.zeros(len(chunk.data) + 1, dtype=np.int64)
         for key, step, bits in zip(*(replies[c].to_pylist() for c in ("range", "step", "bits"))):
             if step == AROUND:
-                at = _spread(starts[bounds[key]:bounds[key + 1]], number[bounds[key]:bounds[key + 1]])
+                at = _spread(starts[slices[key]], number[slices[key]])
                 at = at[np.unpackbits(np.frombuffer(bits, dtype=np.uint8), count=len(at)) > 0]
                 cover[at] += 1
                 cover[at + length] -= 1
