@@ -27,33 +27,54 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at",
+        "SPDX-License-Identifier: Apache-2.0",
     ),
     "bsd": (
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
+        "SPDX-License-Identifier: BSD-3-Clause",
     ),
     "creative-commons": (
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
         "Licensed under CC BY-SA 4.0.",
         "Licensed under CC BY-NC 4.0.",
+        "SPDX-License-Identifier: CC-BY-4.0",
     ),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version.",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
     ),
     "mit": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction",
+        "The software is provided as is, without warranty of any kind, express or implied, including but not limited to "
+        "the warranties of merchantability, fitness for a particular purpose and noninfringement.",
+        "SPDX-License-Identifier: MIT",
     ),
     "mpl": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
+    ),
+    "unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "SPDX-License-Identifier: Unlicense",
     ),
 }
+#: Sentences that speak of licences without granting one, made up for training.
+OTHER_SENSES = (
+    "The officer wrote down the license plate of the car.",
+    "You must renew your driving licence at the town office every ten years.",
+    "The restaurant lost its liquor license after the inspection.",
+    "The painter took some poetic licence with the scene.",
+    "Her fishing license is valid until the end of the season.",
+    "The council will license new taxis and street traders from next year.",
+)
 #: Altered copies of each notice; documents and paragraphs of prose that training reads.
 VARIANTS, PROSE_DOCUMENTS, PROSE = 60, 500, 3000
 FEATURES = 1 << 14
@@ -107,12 +128,13 @@ def paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
 def train_scanner(spark: SparkSession, docs: DataFrame) -> Scanner:
     """Fit the classifier on altered notices and on a bounded sample of prose.
 
-    Prose comes from the ``PROSE_DOCUMENTS`` documents with the smallest text
+    Prose comes from the ``PROSE_DOCUMENTS`` different texts with the smallest
     hashes, without the paragraphs that resemble a notice.
     """
     classes = ["none", *NOTICES]
     notices = spark.createDataFrame(
-        [(float(classes.index(family)), notice) for family, own in NOTICES.items() for notice in own],
+        [(float(classes.index(family)), notice) for family, own in {"none": OTHER_SENSES, **NOTICES}.items()
+         for notice in own],
         "label double, notice string")
     left_out = F.pmod(F.xxhash64("notice", "variant", F.col("_i")), F.lit(10)) < F.pmod("variant", F.lit(4))
     altered = (notices.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1))))
@@ -120,8 +142,9 @@ def train_scanner(spark: SparkSession, docs: DataFrame) -> Scanner:
                .where(~left_out).groupBy("label", "notice", "variant")
                .agg(F.concat_ws(" ", F.transform(F.array_sort(F.collect_list(F.struct("_i", "_word"))),
                                                  lambda x: x["_word"])).alias("paragraph")))
-    some = docs.select("doc_id", "text").where(F.octet_length("text") < 100_000).orderBy(
-        F.xxhash64("text"), "doc_id").limit(PROSE_DOCUMENTS)
+    hashed = docs.where(F.octet_length("text") < 100_000).select(F.xxhash64("text").alias("doc_id"), "text")
+    bound = hashed.select("doc_id").distinct().orderBy("doc_id").limit(PROSE_DOCUMENTS).agg(F.max("doc_id")).first()[0]
+    some = hashed.where(F.col("doc_id") <= F.lit(bound)).groupBy("doc_id").agg(F.min("text").alias("text"))
     prose = _features(paragraphs(some).orderBy(F.xxhash64("paragraph")).limit(PROSE)).where(
         F.greatest(*(_likeness(family) for family in NOTICES)) < 0.3)
     rows = stored(altered.select("label", "paragraph", "variant").unionByName(
@@ -155,9 +178,9 @@ def scan_licences(docs: DataFrame, scanner: Scanner, id_column: str = "doc_id",
     table gives an empty result; other columns are ignored.
     """
     rows = _features(paragraphs(docs, id_column, text_column))
-    scored = scanner.model.transform(rows).where(
-        (F.col("prediction") > 0) & (_licence_probability() > scanner.least))
-    number = F.col("prediction").cast("int")
+    scored = scanner.model.transform(rows).where(_licence_probability() > scanner.least)
+    families = F.slice(vector_to_array("probability"), 2, len(NOTICES))
+    number = F.array_position(families, F.array_max(families)).cast("int")  # the likeliest of the families
     family = F.element_at(F.array(*(F.lit(c) for c in scanner.classes)), number + 1)
     likeness = F.coalesce(*(F.when(family == name, _likeness(name)) for name in NOTICES))
     sure = (_family_probability(number) >= scanner.cut) & (likeness >= LIKENESS)
