@@ -230,7 +230,7 @@ def drop_near_copies(docs: DataFrame, words: int = 3, distance: int = 2) -> Data
     row with a null id stays if its group has no other id. Null and blank texts are one
     group. An empty table gives an empty result.
     """
-    key = row_key(docs)
-    groups = _grouped(docs.select(key.alias("doc_id"), "text"), words, distance, "text")
-    kept = stored(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept-ids")
-    return docs.join(kept, key == kept["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"])
+    rows = docs.select(row_key(docs).alias("key"), F.xxhash64("text").alias("digest"), F.struct(*docs.columns).alias("document"))
+    groups = _grouped(docs.select(row_key(docs).alias("doc_id"), "text"), words, distance, "text")
+    kept = stored(groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct(), "kept-ids")
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key", "digest"]).select("document.*")
