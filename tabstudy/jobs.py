@@ -307,3 +307,9 @@ def next_trials(spark: SparkSession, base: str) -> DataFrame:
     """New configurations to try for each target, drawn where its 50 best ones lie."""
     t = _t(spark, base)
     return grid.next_trials(scores.topk_per_group(t.fold_scores), t.param_grid)
+
+
+def sweep_resume_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Configuration batches that a stopped sweep still has to run."""
+    t = _t(spark, base)
+    return grid.sweep_resume_plan(t.fold_scores, t.param_grid)
