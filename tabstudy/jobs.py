@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstudy.functions.rules import EXCLUDED_SET
-from tabstudy.operators import association, cohort, features, grid, linear, metrics, portfolio, scores, splits
+from tabstudy.operators import association, cohort, features, grid, linear, metrics, portfolio, scores, slips, splits, stays
 from tabstudy.plans import ingest
 from tabstudy.session import scratch_path, stored
 from tabstudy.sources.tables import Tables
@@ -55,11 +55,13 @@ def cohort_attrition(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cohort_feature_table(spark: SparkSession, base: str) -> DataFrame:
-    return features.cohort_feature_table(_t(spark, base))
+    t = _t(spark, base)
+    return features.cohort_feature_table(t, _members(t))
 
 
 def feature_roles(spark: SparkSession, base: str) -> DataFrame:
-    return features.feature_roles(_t(spark, base))
+    t = _t(spark, base)
+    return features.feature_roles(t, _members(t))
 
 
 def item_value_percentiles(spark: SparkSession, base: str) -> DataFrame:
@@ -90,6 +92,36 @@ def hourly_measurements(spark: SparkSession, base: str) -> DataFrame:
     return features.hourly_measurements(t, _members(t))
 
 
+def readmissions(spark: SparkSession, base: str) -> DataFrame:
+    """Return or death within 30 days of every survived stay."""
+    return stays.readmissions(_t(spark, base))
+
+
+def disease_trajectories(spark: SparkSession, base: str) -> DataFrame:
+    """Which diagnosis categories follow which, how often and how soon."""
+    return stays.disease_trajectories(_t(spark, base))
+
+
+def stay_linkage(spark: SparkSession, base: str) -> DataFrame:
+    """Stays of lab results and cultures recorded without one; both tables are stored with the stays filled in."""
+    t = _t(spark, base)
+    found = []
+    for source, name, key in (("lab", "labevents", "labevent_id"), ("culture", "microbiologyevents", "microevent_id")):
+        links = stored(stays.link_stays(t.get(name), t.admissions), f"{source}-links")
+        stored(stays.with_linked_stays(t.get(name), links), f"linked-{name}")
+        found.append(links.select(F.lit(source).alias("source"), F.col(key).alias("event_id"), "subject_id", "n_matches",
+                                  "linked_hadm_id"))
+    return found[0].unionByName(found[1])
+
+
+def unit_slips(spark: SparkSession, base: str) -> DataFrame:
+    """Bedside values a thousand times too large; all measurements are stored with these values mended."""
+    events = _t(spark, base).chartevents
+    medians = stored(slips.item_medians(events), "medians")
+    stored(slips.mend_slips(events, medians), "mended-chartevents")
+    return slips.unit_slips(events, medians)
+
+
 def balanced_halves(spark: SparkSession, base: str) -> DataFrame:
     return splits.balanced_halves(_members(_t(spark, base)))
 
@@ -106,17 +138,17 @@ def stratified_folds(spark: SparkSession, base: str) -> DataFrame:
 
 def feature_target_auc(spark: SparkSession, base: str) -> DataFrame:
     """AUC of all 172 predictors for all twelve targets over the whole cohort."""
-    table = features.cohort_feature_table(_t(spark, base))
-    return metrics.feature_target_auc(table, features.feature_names())
+    t = _t(spark, base)
+    members = _members(t)
+    return metrics.predictor_auc(features.predictor_values(t, members), members, features.feature_names())
 
 
 def feature_target_auc_folds(spark: SparkSession, base: str) -> DataFrame:
     """The same per balanced half and cross-validation fold."""
     t = _t(spark, base)
     members = _members(t)
-    table = features.cohort_feature_table(t, members)
-    folds = splits.stratified_folds(members, splits.balanced_halves(members))
-    return metrics.feature_target_auc(table, features.feature_names(), folds=folds)
+    folds = stored(splits.stratified_folds(members, splits.balanced_halves(members)), "folds")
+    return metrics.predictor_auc(features.predictor_values(t, members), members, features.feature_names(), folds=folds)
 
 
 # --- models -------------------------------------------------------------------

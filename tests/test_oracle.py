@@ -46,6 +46,10 @@ CASES = {
     "grid_normalize": ["set_index"],
     "distinct_configs": ["first_set_index"],
     "disease_onset": ["subject_id", "target"],
+    "readmissions": ["hadm_id"],
+    "disease_trajectories": ["earlier", "later"],
+    "stay_linkage": ["source", "event_id"],
+    "unit_slips": ["subject_id", "hadm_id", "itemid", "charttime", "storetime", "valuenum", "n_copies"],
     "parameter_effects": ["run_id", "experiment", "target", "half", "budget", "booster", "parameter", "quarter"],
     "sweep_resume_plan": ["run_id", "experiment", "set_index", "target", "half", "budget"],
 }
