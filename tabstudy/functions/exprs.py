@@ -3,7 +3,7 @@ so they stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,11 +30,12 @@ def rule_matches(code: Column, rule: PrefixRule) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def null_safe_key_equal(left: Iterable[Column], right: Iterable[Column]) -> Column:
-    cond = F.lit(True)
-    for a, b in zip(left, right):
-        cond = cond & a.eqNullSafe(b)
-    return cond
+def row_digest(columns: Sequence[str]) -> list[Column]:
+    """A 128-bit digest of a row as columns ``_a`` and ``_b``, to tell rows apart without moving long texts.
+
+    Hashes skip missing values, so the places of these are hashed too."""
+    whole = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return [F.xxhash64(*whole).alias("_a"), F.xxhash64(F.lit("second"), *whole).alias("_b")]
 
 
 def array_mean(arr: Column, field: str) -> Column:

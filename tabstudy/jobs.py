@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstudy.functions.rules import EXCLUDED_SET
-from tabstudy.operators import association, cohort, features, grid, linear, metrics, portfolio, scores, slips, splits, stays
+from tabstudy.operators import (
+    association, cohort, features, forecast, grid, linear, metrics, portfolio, scores, slips, splits, stays)
 from tabstudy.plans import ingest
 from tabstudy.session import scratch_path, stored
 from tabstudy.sources.tables import Tables
@@ -341,6 +342,12 @@ def next_trials(spark: SparkSession, base: str) -> DataFrame:
     return grid.next_trials(scores.topk_per_group(t.fold_scores), t.param_grid)
 
 
+def score_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Expected score of every batch of a sweep, whether it ran or not."""
+    t = _t(spark, base)
+    return forecast.score_forecast(t.fold_scores, t.param_grid, t.external_scores)
+
+
 def sweep_resume_plan(spark: SparkSession, base: str) -> DataFrame:
     """Configuration batches that a stopped sweep still has to run."""
     t = _t(spark, base)

@@ -50,16 +50,6 @@ def first_admission(admissions: DataFrame) -> DataFrame:
     )
 
 
-def admission_diagnosis_flags(diagnoses: DataFrame, rules=DIAGNOSIS_RULES, keys=("hadm_id",)) -> DataFrame:
-    """Per admission: number of coded rows and one flag per rule (EXISTS a
-    matching code). All rules are evaluated in one pass over the table."""
-    code = F.col("icd_code")
-    return diagnoses.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_codes"),
-        *[F.bool_or(rule_matches(code, r)).alias(r.name) for r in rules],
-    )
-
-
 def diagnosis_flags(tables: Tables, rules: tuple[PrefixRule, ...] = DIAGNOSIS_RULES) -> DataFrame:
     """Twelve diagnosis-group flags for every admission present in the
     diagnosis table, with its subject and its number of coded rows."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabstudy.functions.exprs import row_digest
 from tabstudy.functions.ordering import ordered_running_sums
 
 FACTOR = 1000.0
@@ -24,10 +25,7 @@ def item_medians(events: DataFrame, n_ranges: int = 32) -> DataFrame:
 
     Rows are told apart by their item, value and a 128-bit digest of all columns,
     so long texts are not shuffled."""
-    # a digest skips missing values, so their places are part of it
-    whole = [F.col(c) for c in events.columns] + [F.col(c).isNull() for c in events.columns]
-    rows = events.where(_finite("valuenum")).select(
-        "itemid", "valuenum", F.xxhash64(*whole).alias("_a"), F.xxhash64(F.lit("second"), *whole).alias("_b")).distinct()
+    rows = events.where(_finite("valuenum")).select("itemid", "valuenum", *row_digest(events.columns)).distinct()
     counts = rows.groupBy("itemid", "valuenum").agg(F.count(F.lit(1)).alias("_n"))
     sizes = counts.groupBy("itemid").agg(F.sum("_n").alias("_all"))
     below = ordered_running_sums(counts, ["itemid"], ["valuenum"], ["_n"], n_ranges, inclusive=False).join(sizes, "itemid")
