@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstudy.functions.exprs import nan_to_null
+from tabstudy.functions.exprs import nan_to_null, row_digest
 from tabstudy.functions.rules import BUDGETS, TARGETS
 from tabstudy.session import stored
 from tabstudy.sources.schemas import FOLD_SCORES
@@ -34,11 +34,6 @@ LATE_AFTER_HOURS = 24
 SCORE_PARTITIONS = ("experiment", "target", "half")
 
 
-def _distinct_with_copies(df: DataFrame) -> DataFrame:
-    """One row per distinct full row, with how many times it occurs."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n_copies"))
-
-
 def event_ingest(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """Bedside, lab and output events in one layout, each distinct source
     row once with its number of copies; rows without subject, item or chart
@@ -47,10 +42,9 @@ def event_ingest(tables: Tables) -> tuple[DataFrame, DataFrame]:
                ("output", tables.outputevents, "value"))
     parts = []
     for name, df, value in sources:
-        d = _distinct_with_copies(df)
-        parts.append(d.select(
-            F.lit(name).alias("source"), "subject_id", "hadm_id", "itemid", "charttime", "storetime",
-            nan_to_null(value).alias("valuenum"), "n_copies"))
+        layout = df.select(F.lit(name).alias("source"), "subject_id", "hadm_id", "itemid", "charttime", "storetime",
+                           nan_to_null(value).alias("valuenum"), *row_digest(df.columns))
+        parts.append(layout.groupBy(*layout.columns).agg(F.count(F.lit(1)).alias("n_copies")))
     rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
     late = F.coalesce(F.col("storetime") > F.col("charttime") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS"), F.lit(False))
     rows = rows.withColumn("late", late)

@@ -1,7 +1,10 @@
 from datetime import timedelta
 
+from tabstudy import sql
 from tabstudy.operators import cohort, features
-from tests.fixtures import hospital
+from tabstudy.sources.tables import Tables
+from tests.fixtures import T0, hospital, tables
+from tests.oracle import assert_same, duck
 
 
 def _rows(df, key="subject_id"):
@@ -60,5 +63,24 @@ def test_feature_table_schema_is_fixed(spark):
     assert len(ft.columns) == 1 + 172 + 12
     row = ft.collect()[0]
     assert row.subject_id == 3 and row.first_226512 is None and row.min_50818 == 3.0 and row.min_220045 is None
-    roles = {r.column_name: r.role for r in features.feature_roles(t).collect()}
-    assert list(roles.values()).count("predictor") == 172 and list(roles.values()).count("target") == 12
+    found = features.feature_roles(t).orderBy("position").collect()
+    assert [r.column_name for r in found] == ft.columns
+    roles = [r.role for r in found]
+    assert roles.count("id") == 1 and roles.count("predictor") == 172 and roles.count("target") == 12
+    assert {r.column_name: r.n_missing for r in found} == {c: int(row[c] is None) for c in ft.columns}
+
+
+def test_item_percentiles_skip_missing_values(spark):
+    """Values 1 to 1000 of one item, a missing one and a NaN, made up for the test."""
+    values = [*map(float, range(1, 1001)), None, float("nan")]
+    t = tables(spark, chartevents=[{"subject_id": 1, "hadm_id": 1, "itemid": 7, "charttime": T0, "valuenum": v} for v in values])
+    row, = features.item_value_percentiles(t).collect()
+    assert row.n == 1000 and abs(row.p01 - 10) <= 1 and abs(row.p50 - 500) <= 1 and abs(row.p99 - 990) <= 1
+
+
+def test_long_summaries_match_reference_sql(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.01")
+    found = features.predictor_values(t, cohort.cohort_members(t)).toPandas()
+    want = duck(sql.standalone("cohort_feature_long"), t.base)
+    found = found[~found["predictor"].isin(["age", "gender"])]
+    assert_same(found.rename(columns={"predictor": "column_name", "v": "value"}), want, ["subject_id", "column_name"])

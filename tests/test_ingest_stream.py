@@ -28,6 +28,16 @@ def test_score_ingest_cleans_and_quarantines(spark):
     assert bad.count() == 3
 
 
+def test_event_ingest_counts_copies_and_quarantines(spark):
+    """Two equal rows, one that differs in a column outside the layout, and one without a time; made up for the test."""
+    row = {"subject_id": 1, "hadm_id": 1, "itemid": 7, "charttime": datetime(2150, 1, 1), "storetime": datetime(2150, 1, 3),
+           "valuenum": 2.0}
+    t = tables(spark, chartevents=[row, row, row | {"value": "two"}, row | {"charttime": None}])
+    clean, bad = ingest.event_ingest(t)
+    assert sorted((r.n_copies, r.late) for r in clean.collect()) == [(1, True), (2, True)]
+    assert [(r.itemid, r.charttime) for r in bad.collect()] == [(7, None)]
+
+
 def test_score_merge_replaces_and_rejects_conflicts(spark):
     stored, _ = ingest.score_ingest(table(spark, "fold_scores", [
         _fold(1, "experiment_1", 0, "diabetes_diagnosed", 1, 0.5), _fold(1, "experiment_1", 0, "diabetes_diagnosed", 2, 0.6)]))

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabstudy.functions.ordering import positions
@@ -75,6 +76,24 @@ def test_auc_matches_pairwise_count(spark):
         assert abs(a - want) < 1e-12 and abs(a + b - 1) < 1e-12
 
 
+def test_auc_per_fold_matches_pairwise_count(spark):
+    df, pdf = _flags_frame(spark)
+    df = df.withColumn("nothing", F.lit(None).cast("double"))
+    flags = ["fa", "fb", "fc"]
+    folds = splits.stratified_folds(df, splits.balanced_halves(df, sort_targets=flags), targets=flags)
+    got = metrics.feature_target_auc(df, ["score", "nothing"], flags, folds=folds, n_ranges=5).toPandas()
+    assert len(got) == 2 * 4 * 2 * 3  # halves, folds, predictors, targets
+    empty = got[got.predictor == "nothing"]
+    assert (empty.n_pos + empty.n_neg == 0).all() and empty.auc.isna().all()
+    rows = folds.toPandas().merge(pdf[["subject_id", "score"]].dropna(), on="subject_id")
+    for r in got[got.predictor == "score"].itertuples():
+        part = rows[(rows.half == r.half) & (rows.fold == r.fold) & (rows.target == r.target)]
+        labels = part.label.to_numpy(bool)
+        assert (r.n_pos, r.n_neg) == (labels.sum(), (~labels).sum())
+        if r.n_pos and r.n_neg:
+            assert abs(r.auc - _brute_auc(part.score.to_numpy(), labels)) < 1e-12
+
+
 def test_yule_q_constant_flag_and_symmetry(spark):
     df, pdf = _flags_frame(spark)
     df = df.withColumn("fd", df["fa"] & ~df["fa"])  # always false
