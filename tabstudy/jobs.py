@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabstudy.functions.rules import EXCLUDED_SET
 from tabstudy.operators import (
-    association, cohort, features, forecast, grid, linear, metrics, portfolio, scores, slips, splits, stays)
+    association, cohort, features, forecast, grid, linear, metrics, portfolio, scores, search, slips, splits, stays)
 from tabstudy.plans import ingest
 from tabstudy.session import scratch_path, stored
 from tabstudy.sources.tables import Tables
@@ -197,6 +197,11 @@ def linear_sweep(spark: SparkSession, base: str) -> DataFrame:
         "set_index", "target", "half", "budget", *grid.PARAMS, "cv", "auc")
 
 
+def guided_search(spark: SparkSession, base: str) -> DataFrame:
+    """100 trials of linear models per target and half, each placed by the results of the earlier ones."""
+    return search.guided_search(_study(spark, base))
+
+
 # --- ingest -------------------------------------------------------------------
 
 def event_ingest(spark: SparkSession, base: str) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from tabstudy.operators import grid, linear
+from tabstudy.operators import grid, linear, scores, search
 from tests.fixtures import table
 
 PREDICTORS, TARGETS = ["a", "b", "c", "d", "none"], ["t", "u"]
@@ -150,3 +150,27 @@ def test_trials_use_every_stratum_once(spark):
     assert sorted(r.booster for r in own) == ["gblinear"] * 5 + ["gbtree"] * 5
     assert {(r.booster, r.max_depth, r.learning_rate) for r in rows if r.target == "u"} == {("gbtree", 9, 0.9)}
     assert rows == grid.next_trials(best, settings, n=10).collect()
+
+
+def test_guided_search(study, data):
+    """Losses and fold scores are those of the models on the rows themselves, and guided trials beat random ones."""
+    x, y, half, fold = data
+    models = search.search_models(study.sums, 5, trials=30).collect()
+    tried = {(m.half, m.target): m.tried for m in models if m.tried}
+    assert len(models) == 2 * 2 * 4 and len(tried) == 4
+    found = search.guided_search(study, trials=30)
+    rows = {(r.half, r.target, r.iteration): r for r in found.collect()}
+    assert len(rows) == 2 * 2 * 30
+    for (h, target), trials in tried.items():
+        errors, k = [], TARGETS.index(target)
+        for m in (m for m in models if (m.half, m.target) == (h, target)):
+            held, own = (half == h) & (fold[:, k] == m.fold), (half == h) & (fold[:, k] != m.fold)
+            units = (x[held] - study.units[:, 0]) / np.where(study.units[:, 1] > 0, study.units[:, 1], 1)
+            score = np.nan_to_num(units - np.frombuffer(m.means)) @ np.frombuffer(m.weights).reshape(30, 5)[29]
+            errors.append(np.mean((y[held, k] - y[own, k].mean() - score) ** 2))
+            assert rows[h, target, 29][f"split{m.fold - 1}_test_score"] == pytest.approx(_auc(score, y[held, k]), abs=1e-9)
+        assert rows[h, target, 29].loss == pytest.approx(np.mean(errors), abs=1e-9)
+        losses = [t.loss for t in trials]
+        assert np.mean(losses[search.FIRST:]) < np.mean(losses[:search.FIRST])
+    curve = scores.search_history_curve(found).where("target = 't' AND step = 30").first()
+    assert curve.best > 0.95
