@@ -34,41 +34,49 @@ SHARDS, CHUNK_BYTES = 2, 2 << 20
 MOST_PLACES = 4096
 #: Steps of the answers: shared leaders, crowded leaders, texts around leaders, strings of crowded leaders.
 SHARED, CROWDED, AROUND, STRINGS = 1, 2, 3, 4
-#: A pass may take several symbols at once, as long as no more than this many combinations occur.
-SYMBOL_BITS, MOST_STEPS, MOST_SYMBOLS = 9, 5, 1 << 16
+#: Bits that the numbers of several symbols may fill when they are read as one.
+WORD_BITS = 63
+#: Symbols are widened so many times before a merge, up to so many steps at once.
+WIDENINGS, MOST_STEPS = 3, 5
 
 
-def _sliding(values: np.ndarray, width: int, pick: np.ufunc, empty: int) -> np.ndarray:
-    """``pick`` over every ``width`` consecutive values."""
-    count = len(values) - width + 1
-    if count <= 0:
-        return values[:0]
-    square = np.full(-(-len(values) // width) * width, empty, dtype=values.dtype)
-    square[:len(values)] = values
-    square = square.reshape(-1, width)
-    ahead = pick.accumulate(square, axis=1).ravel()
-    behind = pick.accumulate(square[:, ::-1], axis=1)[:, ::-1].ravel()
-    return pick(behind[:count], ahead[width - 1:width - 1 + count])
+def _sliding(values: np.ndarray, width: int, pick: np.ufunc, piece: int = 1 << 14) -> np.ndarray:
+    """``pick`` over every ``width`` consecutive values; pieces stay in the processor's cache."""
+    found = np.empty(max(0, len(values) - width + 1), dtype=values.dtype)
+    for s in range(0, len(found), piece):
+        own, reach, count = values[s:s + piece + width - 1], 1, min(piece, len(found) - s)
+        while 2 * reach <= width:
+            own = pick(own[:-reach], own[reach:])
+            reach *= 2
+        pick(own[:count], own[width - reach:width - reach + count], out=found[s:s + count])
+    return found
 
 
 class Chunk:
-    """Bytes of a chunk's documents, and the leader of every string of ``length`` bytes."""
+    """Bytes of a chunk's documents, and the leader of every string of ``length`` bytes.
+
+    A shuffle brings rows in any order, but places in a chunk must mean the same
+    each time it is read. So its documents are sorted, by text where ids are equal.
+    """
 
     def __init__(self, table: pa.Table, length: int) -> None:
+        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        self.ids = table["doc_id"]
         parts = [(data, np.diff(offsets)) for array in texts_of(table) for _, data, offsets in slabs(array)]
         self.data = np.concatenate([np.zeros(0, np.uint8), *(p[0] for p in parts)])
         self.ends = np.concatenate([[0], *(p[1] for p in parts)]).cumsum().astype(np.int64)
         self.length, part = length, length // 2
         self.grams = np.maximum(rolling_hashes(self.data, part), np.uint64(1))
-        self.leaders = _sliding(self.grams, length - part + 1, np.minimum, (1 << 64) - 1)
-        document = np.repeat(np.arange(len(self.ends) - 1), np.diff(self.ends))
-        self.leaders[document[:len(self.leaders)] != document[length - 1:]] = 0  # crosses a border
+        self.leaders = _sliding(self.grams, length - part + 1, np.minimum)
+        crossing = np.maximum(self.ends[1:] - length + 1, self.ends[:-1])  # from here to its end, strings leave a document
+        crossing = _spread(crossing, self.ends[1:] - crossing)
+        self.leaders[crossing[crossing < len(self.leaders)]] = 0
 
     def known(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct leaders, and the number of places where each stands here."""
         reach = self.length - self.length // 2
         around = np.concatenate([np.zeros(reach, np.uint64), self.leaders, np.zeros(reach, np.uint64)])
-        highest = _sliding(around, reach + 1, np.maximum, 0)
+        highest = _sliding(around, reach + 1, np.maximum)
         found = mixed(self.grams[self.grams == highest[:len(self.grams)]])  # smallest hashes would crowd the first range
         return np.unique(found, return_counts=True)
 
@@ -77,13 +85,13 @@ class Chunk:
 
         Runs of crowded leaders are left out; the starts of their strings come last.
         """
-        distinct, _ = self.known()
+        starts = np.flatnonzero(np.diff(self.leaders, prepend=~self.leaders[:1]))
+        number, leader = np.diff(np.append(starts, len(self.leaders))), mixed(self.leaders[starts])
+        distinct = np.unique(leader[self.leaders[starts] > 0])  # the same as in ``known``
         asked = answered(replies, SHARED, distinct, ranges)
         shared, crowded = distinct[asked], answered(replies, CROWDED, distinct, ranges)[asked]
         if not len(shared):
             return np.zeros(0, np.int64), np.zeros(0, np.int64), shared, np.zeros(0, np.int64)
-        starts = np.flatnonzero(np.diff(self.leaders, prepend=~self.leaders[:1]))
-        number, leader = np.diff(np.append(starts, len(self.leaders))), mixed(self.leaders[starts])
         place = np.minimum(np.searchsorted(shared, leader), len(shared) - 1)
         kept, many = shared[place] == leader, crowded[place]
         order = np.flatnonzero(kept & ~many)
@@ -100,56 +108,77 @@ def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
+def _onward(sizes: np.ndarray, step: int) -> np.ndarray:
+    """The place ``step`` symbols after each symbol, in strings that are read in a circle."""
+    own, ends = step % sizes, np.cumsum(sizes)
+    places = np.arange(ends[-1]) + np.repeat(own, sizes)
+    places[_spread(ends - own, own)] -= np.repeat(sizes, own)
+    return places
+
+
+def _joined(symbols: np.ndarray, sizes: np.ndarray, step: int, times: int) -> np.ndarray:
+    """Each symbol and those 1, 2, ... ``times`` - 1 steps after it as one number, in the order of their sequences."""
+    bits, joined = int(symbols.max()).bit_length(), symbols.astype(np.int64)
+    for k in range(1, times):
+        joined = joined << bits | symbols[_onward(sizes, k * step)]
+    return joined
+
+
 def rotations(text: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
     """Order of all rotations of several strings, each closed by the symbol 0 and read in a circle.
 
     Rotations that agree on ``length`` symbols may stand in any order.
     """
-    base, size = np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(sizes, sizes)
-    place = np.arange(len(text)) - base
-    rank, known = np.zeros(len(text), dtype=np.int64), 63 // SYMBOL_BITS
-    for k in range(known):
-        rank = rank << SYMBOL_BITS | text[base + (place + k) % size]
-    _, rank = np.unique(rank, return_inverse=True)
+    rank, known = text, 1
     while known < length:
-        later = rank[base + (place + known) % size]
-        _, rank = np.unique(rank * (later.max() + 1) + later, return_inverse=True)
-        known *= 2
-    return np.argsort(rank, kind="stable")
+        times = min(WORD_BITS // max(1, int(rank.max()).bit_length()), -(-length // known))
+        _, rank = np.unique(_joined(rank, sizes, known, times), return_inverse=True)
+        known *= times
+    return np.argsort(rank)
+
+
+def wide_symbols(text: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, int]:
+    """(symbols, step): ``step`` successive symbols from each place on as one, so that a merge takes fewer passes.
+
+    ``step`` divides ``length``.
+    """
+    symbols, step = text, 1
+    for k in range(WIDENINGS):
+        if k:
+            _, symbols = np.unique(symbols, return_inverse=True)
+        most = min(MOST_STEPS, WORD_BITS // max(1, int(symbols.max()).bit_length()))
+        times = max(t for t in range(1, most + 1) if length % (step * t) == 0)
+        symbols, step = _joined(symbols, sizes, step, times), step * times
+    return symbols, step
 
 
 def transform(text: np.ndarray, sizes: np.ndarray, order: np.ndarray, step: int = 1) -> np.ndarray:
-    """Burrows-Wheeler transform: the ``step`` symbols before each rotation, packed, in the rotations' order."""
-    base, size = np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(sizes, sizes)
-    place = np.arange(len(text)) - base
-    before = np.zeros(len(text), dtype=np.int64)
-    for k in range(step, 0, -1):
-        before = before << SYMBOL_BITS | text[base + (place - k) % size]
+    """Burrows-Wheeler transform: the symbol ``step`` places before each rotation, in the rotations' order."""
+    before = np.empty_like(text)
+    before[_onward(sizes, step)] = text
     return before[order]
 
 
 def merge(transforms: list[np.ndarray], passes: int) -> list[np.ndarray]:
     """Interleave transforms; number of the block of equal symbols for each rotation of each shard."""
-    distinct, symbols = np.unique(np.concatenate(transforms), return_inverse=True)
-    symbols = symbols.astype(np.uint16 if len(distinct) <= MOST_SYMBOLS else np.int64)  # short integers sort fastest
-    ends = np.cumsum([0, *map(len, transforms)])
-    source = np.repeat(np.arange(len(transforms), dtype=np.uint8), np.diff(ends))
+    _, symbols = np.unique(np.concatenate(transforms), return_inverse=True)
+    edges = np.cumsum(np.bincount(symbols))[:-1]  # every pass sorts the same symbols
+    shards = np.split(symbols << 32, np.cumsum([len(own) for own in transforms])[:-1])
+    source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(own) for own in shards])
     block, blocks = np.zeros(len(symbols), dtype=np.int32), 1
-    own, fresh = np.arange(len(symbols), dtype=np.int32), np.zeros(len(symbols), dtype=bool)
+    before, places, fresh = np.empty_like(symbols), np.arange(len(symbols)), np.zeros(len(symbols), dtype=bool)
     for _ in range(passes):
-        before = symbols[own]
-        order = np.argsort(before, kind="stable")
-        source, before, block = source[order], before[order], block[order]
-        fresh[1:] = (before[1:] != before[:-1]) | (block[1:] != block[:-1])
+        for shard, own in enumerate(shards):
+            before[source == shard] = own  # a shard's rotations keep their order
+        order = np.sort(before | places) & 0xFFFFFFFF  # by symbol, then by place
+        source, block = source[order], block[order]
+        np.not_equal(block[1:], block[:-1], out=fresh[1:])
+        fresh[edges] = True
         block = np.cumsum(fresh, dtype=np.int32)
-        for shard, (low, high) in enumerate(zip(ends, ends[1:])):
-            own[source == shard] = np.arange(low, high, dtype=np.int32)  # a shard's rotations keep their order
         if block[-1] + 1 == blocks:
             break
         blocks = int(block[-1]) + 1
-    found = np.empty_like(block)
-    found[own] = block
-    return np.split(found, ends[1:-1])
+    return [block[source == shard] for shard in range(len(shards))]
 
 
 def repeated_strings(body: np.ndarray, windows: np.ndarray, leaders: np.ndarray, length: int) -> np.ndarray:
@@ -167,29 +196,21 @@ def repeated_strings(body: np.ndarray, windows: np.ndarray, leaders: np.ndarray,
     offsets = np.cumsum(windows[first]) - windows[first]
     repeated = np.ones(windows[first].sum(), dtype=bool)
     if len(open_ones):
-        shards = np.array_split(open_ones, min(SHARDS, len(open_ones)))
-        closed = []
-        for shard in shards:
-            own = sizes[first[shard]]
-            text = np.zeros(own.sum() + len(own), dtype=np.uint16)
-            text[_spread(np.cumsum(own + 1) - own - 1, own)] = body[_spread(starts[first[shard]], own)] + np.uint16(1)
-            closed.append((text, own + 1))
-        where = [rotations(text, own, length) for text, own in closed]
-        for step in (s for s in range(MOST_STEPS, 0, -1) if length % s == 0):  # the widest step with few symbols
-            blocks = [transform(text, own, order, step) for (text, own), order in zip(closed, where)]
-            if len(np.unique(np.concatenate(blocks))) <= MOST_SYMBOLS:
-                break
-        numbers, targets, weights = [], [], []
-        for shard, block, order in zip(shards, merge(blocks, length // step), where):
-            own = sizes[first[shard]] + 1
-            at = np.empty_like(block)
+        own, inner = sizes[first[open_ones]] + 1, windows[first[open_ones]]
+        begins = np.cumsum(own) - own
+        text = np.zeros(own.sum(), dtype=np.int64)
+        text[_spread(begins, own - 1)] = body[_spread(starts[first[open_ones]], own - 1)] + np.int64(1)
+        symbols, step = wide_symbols(text, own, length)
+        parts = np.array_split(own, min(SHARDS, len(own)))
+        cuts = np.cumsum([part.sum() for part in parts])[:-1]
+        where = [rotations(t, part, length) for t, part in zip(np.split(text, cuts), parts)]
+        blocks = [transform(s, part, order, step) for s, part, order in zip(np.split(symbols, cuts), parts, where)]
+        numbers = np.empty(len(text), dtype=np.int64)
+        for at, block, order in zip(np.split(numbers, cuts), merge(blocks, length // step), where):
             at[order] = block
-            inside = _spread(np.cumsum(own) - own, windows[first[shard]])
-            numbers.append(at[inside])
-            targets.append(_spread(offsets[shard], windows[first[shard]]))
-            weights.append(np.repeat(copies[shard], windows[first[shard]]))
-        numbers, targets = np.concatenate(numbers), np.concatenate(targets)
-        repeated[targets] = np.bincount(numbers, np.concatenate(weights))[numbers] > 1
+        numbers = numbers[_spread(begins, inner)]
+        found = np.bincount(numbers, np.repeat(copies[open_ones], inner))
+        repeated[_spread(offsets[open_ones], inner)] = found[numbers] > 1
     return repeated[_spread(offsets[same], windows)]
 
 
@@ -266,7 +287,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200, id_column: str = "
             kept.append(chunk.data[low:high][~own].tobytes())
             removed.append(int(own.sum()))
             spans.append(int((own[1:] & ~own[:-1]).sum() + own[:1].sum()))
-        return pa.table([table["doc_id"], pa.array(kept, pa.binary()), pa.array(np.diff(chunk.ends)),
+        return pa.table([chunk.ids, pa.array(kept, pa.binary()), pa.array(np.diff(chunk.ends)),
                          pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
                         names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 

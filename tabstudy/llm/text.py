@@ -75,7 +75,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: in
     return mixed((sums[ends] - sums[starts]) * _powers(INVERSE, len(data) + 1)[starts])
 
 
-def rolling_hashes(data: np.ndarray, width: int, piece: int = 1 << 18) -> np.ndarray:
+def rolling_hashes(data: np.ndarray, width: int, piece: int = 1 << 14) -> np.ndarray:
     """Hash of every ``width`` consecutive bytes."""
     found = np.zeros(max(0, len(data) - width + 1), dtype=np.uint64)
     codes, powers, inverse = byte_codes(1), _powers(BASE, piece + width - 1), _powers(INVERSE, piece)

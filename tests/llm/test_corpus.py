@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -115,6 +116,22 @@ def test_repeated_strings(spark, docs, length):
         assert got[i].n_removed == gone.sum()
 
 
+def test_repeated_strings_do_not_depend_on_row_order(spark, docs):
+    """Every read of the documents brings them in another order, as a shuffle between machines may."""
+    def dealt(batches):
+        rows = pa.Table.from_batches(batches)
+        yield from rows.take(np.random.default_rng().permutation(len(rows))).to_batches()
+
+    want = sorted(drop_repeated_strings(docs, 20).collect())
+    reuse = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = sorted(drop_repeated_strings(docs.coalesce(1).mapInArrow(dealt, docs.schema), 20).collect())
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+    assert got == want
+
+
 def test_strings_around_a_common_passage_meet_in_many_tasks(spark, monkeypatch):
     def bounded(body, windows, leaders, length):
         assert np.unique(leaders, return_counts=True)[1].max() <= 4096
