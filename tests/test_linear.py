@@ -1,8 +1,10 @@
 """Models from additive sums against direct fits, and what follows from them. All rows are made up."""
 
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabstudy.operators import grid, linear, scores, search
@@ -80,6 +82,19 @@ def test_budgets_match_direct_fits(spark, study, data):
             assert got[budget, *key] == pytest.approx(auc, abs=1e-9)
 
 
+def test_held_out_rows_are_scaled_fold_by_fold():
+    """Apart from the values themselves, only one fold's are in memory at a time."""
+    x, size = np.random.default_rng(1).normal(size=(8000, 50)), 8000 * 50 * 8
+    rows = pa.table({"id": np.arange(8000), "fold": np.arange(8000) % 8, "label": np.arange(8000) // 8 % 2, "x": list(x)})
+    models = pa.table({"fold": range(8), "budget": [None] * 8, "means": [bytes(400)] * 8, "weights": [np.ones(50).tobytes()] * 8})
+    tracemalloc.start()
+    try:
+        found = [len(centred) for _, _, centred, _ in linear._held_out(rows, models, np.tile([0.0, 1.0], (50, 1)))]
+        assert found == [1000] * 8 and tracemalloc.get_traced_memory()[1] < 2.5 * size
+    finally:
+        tracemalloc.stop()
+
+
 def test_importance_finds_the_deciding_predictor(study):
     drops = {(r.half, r.target, r.predictor): r for r in study.importance(repetitions=4).collect()}
     assert len(drops) == 2 * 2 * 5
