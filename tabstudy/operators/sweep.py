@@ -25,7 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstudy.operators.metrics import _auc_from_counts
+from tabstudy.functions.ordering import ordered_running_sums
 from tabstudy.plans.ingest import SCORE_COLUMNS, append_batch, read_batches
 from tabstudy.sources.schemas import FOLD_SCORES
 
@@ -89,6 +89,15 @@ def _positive_score(df: DataFrame) -> DataFrame:
     return df.withColumn("_score", vector_to_array("probability")[1])
 
 
+def fold_auc(scored: DataFrame) -> DataFrame:
+    """AUC per fold (cv, auc) of rows with fold, score ``v`` and label; null where a fold has a single class."""
+    counts = scored.groupBy("fold", "v").agg(F.count_if("label").alias("pos"), F.count_if(~F.col("label")).alias("neg"))
+    below = ordered_running_sums(counts, ["fold"], ["v"], ["neg"], 4, inclusive=False)
+    pairs = F.sum("pos").cast("double") * F.sum("neg").cast("double")
+    return below.groupBy(F.col("fold").cast("int").alias("cv")).agg(
+        F.when(pairs > 0, F.sum(F.col("pos") * (F.col("cum_neg") + F.col("neg") / 2.0)) / pairs).alias("auc"))
+
+
 def cell_scores(data: DataFrame, folds: DataFrame, target: str, config: dict, id_col: str = "subject_id",
                 k: int = 4, seed: int = 1) -> DataFrame:
     """AUC of one configuration on one target for every fold: train on the
@@ -103,8 +112,7 @@ def cell_scores(data: DataFrame, folds: DataFrame, target: str, config: dict, id
     preds = held[0]
     for h in held[1:]:
         preds = preds.unionByName(h)
-    auc = _auc_from_counts(preds, ["fold"], ["label"], n_ranges=4)
-    return auc.select(F.col("fold").cast("int").alias("cv"), "auc")
+    return fold_auc(preds)
 
 
 def finished_cells(path: str, spark: SparkSession, run_id: int, experiment: str, k: int = 4) -> set[tuple]:
