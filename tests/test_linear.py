@@ -95,6 +95,18 @@ def test_held_out_rows_are_scaled_fold_by_fold():
         tracemalloc.stop()
 
 
+def test_pairs_are_counted_from_the_smaller_class(monkeypatch):
+    """Ties count one half, and no more scores are looked up than twice the smaller class has."""
+    looked_up, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda a, v, *side: looked_up.append(len(v)) or search(a, v, *side))
+    scores = np.random.default_rng(2).integers(0, 40, 900) / 8
+    for split in (0, 30, 450, 870, 900):
+        positive, negative = scores[:split], scores[split:]
+        looked_up.clear()
+        wins = (positive[:, None] > negative).sum() + (positive[:, None] == negative).sum() / 2
+        assert linear._wins(positive, negative) == wins and sum(looked_up) <= 2 * min(split, 900 - split)
+
+
 def test_importance_finds_the_deciding_predictor(study):
     drops = {(r.half, r.target, r.predictor): r for r in study.importance(repetitions=4).collect()}
     assert len(drops) == 2 * 2 * 5
